@@ -1,0 +1,23 @@
+"""Join helpers that broadcast a side only when its size is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a dimension-like side may have and still be broadcast to every executor.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when df has at most max_rows rows; reads at most max_rows + 1 of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """df with a broadcast hint when it is proven small, otherwise unchanged.
+
+    Beyond the bound the join stays a shuffle join, where adaptive execution
+    splits skewed partitions of the large side.
+    """
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
