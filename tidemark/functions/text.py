@@ -33,9 +33,13 @@ def strict_decimal(c: Column | str, type_: str = "decimal(18,4)") -> Column:
 
 
 def strict_date(c: Column | str) -> Column:
-    """A real calendar day written exactly as yyyy-MM-dd."""
+    """A real calendar day written exactly as yyyy-MM-dd.
+
+    Once the shape is checked, the plain date cast parses it (faster than a
+    pattern-based parse) and gives NULL for impossible days such as Feb 30.
+    """
     c = _col(c)
-    return F.when(c.rlike(ISO_DAY_TEXT), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(ISO_DAY_TEXT), c.try_cast("date"))
 
 
 def normalize_status(c: Column | str) -> Column:

@@ -177,7 +177,13 @@ class MonitorResult:
     blocked: list[str] = field(default_factory=list)
 
 
-def run_monitor(store: Store, run_id: str, run_ts: datetime | None = None, publish: bool = True) -> MonitorResult:
+def run_monitor(
+    store: Store,
+    run_id: str,
+    run_ts: datetime | None = None,
+    publish: bool = True,
+    checks: list[quality.Check] | None = None,
+) -> MonitorResult:
     """Evaluate the checks on the staged gold run, log them and the run metrics, then gate.
 
     Gold is published only when no check is FAIL_CRITICAL or ERROR; otherwise
@@ -190,7 +196,7 @@ def run_monitor(store: Store, run_id: str, run_ts: datetime | None = None, publi
         "sellers": store.gold("gold_dim_seller", run_id),
         "products": store.gold("gold_dim_product", run_id),
     }
-    results = quality.evaluate_checks(tables)
+    results = quality.evaluate_checks(tables, checks)
     log = results.select(
         "position",
         "check",
@@ -242,6 +248,7 @@ def run_all(
     run_ts: datetime | None = None,
     as_of: date | None = None,
     raise_on_block: bool = True,
+    checks: list[quality.Check] | None = None,
 ) -> RunSummary:
     """Bronze, silver, gold and the monitor in order; gold is published only if the gate passes.
 
@@ -255,7 +262,7 @@ def run_all(
     record_ingestion_metrics(store, landing_files, loaded.batch_id, run_ts)
     run_gold(store, run_id, run_ts, as_of)
     try:
-        outcome = run_monitor(store, run_id, run_ts)
+        outcome = run_monitor(store, run_id, run_ts, checks=checks)
     except quality.QualityGateError as exc:
         if raise_on_block:
             raise

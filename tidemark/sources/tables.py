@@ -41,7 +41,7 @@ class Landing:
 
     @property
     def rows(self) -> DataFrame:
-        return self.table("sale_rows")
+        return spread(self.table("sale_rows"), ("file_name", "order_id"))
 
     @property
     def seller_register(self) -> DataFrame:
@@ -60,6 +60,19 @@ class Landing:
         return self.table("stage_runs")
 
 
+def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Hash-repartition a scan that yields fewer partitions than the cluster can run at once.
+
+    A small input stored as one file is read by one task; spreading it lets
+    typing and partial aggregation use every core. A large input already has
+    at least that many splits and is returned unchanged, with no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys)
+
+
 def read_table(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
     """Scan a stored Parquet table; merge_schema reads a table widened by appends."""
     reader = spark.read
