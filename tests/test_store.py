@@ -35,7 +35,7 @@ def test_second_run_loads_nothing(store, landing):
     second = stages.run_bronze(store, files, rows, golden.RUN_TS)
     assert second.files_loaded == 0
     assert store.bronze().count() == 18
-    assert store.read(st.REJECTED).count() == 6
+    assert store.rejected().count() == 6
     assert store.ledger().count() == 7
 
 
@@ -59,7 +59,7 @@ def test_full_refresh_discards_history(store, landing):
     stages.run_bronze(store, files, rows, golden.RUN_TS)
     stages.full_refresh(store, files, rows, golden.RUN_TS)
     assert store.bronze().count() == 18
-    assert store.read(st.REJECTED).count() == 3
+    assert store.rejected().count() == 3
     assert store.ledger().count() == 7
 
 

@@ -17,15 +17,19 @@ def _read(name: str) -> str:
     return resources.files("tidemark.plans").joinpath("sql", name).read_text()
 
 
+def compose(body: str) -> str:
+    """Complete SQL for a query body, prefixed with the shared chain when it asks for it."""
+    if "-- uses chain" not in body:
+        return body
+    chain = _read(_CHAIN).rstrip().rstrip(",")
+    return f"{chain}\n{body}"
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to complete DuckDB SQL text."""
     folder = resources.files("tidemark.plans").joinpath("sql")
-    chain = _read(_CHAIN).rstrip().rstrip(",")
     out = {}
     for entry in sorted(folder.iterdir(), key=lambda p: p.name):
-        if not entry.name.endswith(".sql") or entry.name.startswith("_"):
-            continue
-        body = entry.read_text()
-        name = entry.name[: -len(".sql")]
-        out[name] = f"{chain}\n{body}" if "-- uses chain" in body else body
+        if entry.name.endswith(".sql") and not entry.name.startswith("_"):
+            out[entry.name[: -len(".sql")]] = compose(entry.read_text())
     return out

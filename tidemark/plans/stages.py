@@ -58,7 +58,7 @@ def stage_bronze_batch(
 ) -> None:
     """Write the lines of the batch's files, and their bad lines to quarantine, not yet committed.
 
-    Until commit_bronze_batch records the files, the lines stay invisible to readers.
+    Until the batch is committed, the lines stay invisible to readers.
     """
     rows = bronze_rows(sale_rows, new_files, run_ts)
     store.append(st.BRONZE, rows.withColumn("_batch_id", F.lit(batch_id)), partition_by=("_batch_id",))
@@ -66,8 +66,8 @@ def stage_bronze_batch(
     store.append(st.QUARANTINE, bad.withColumn("_batch_id", F.lit(batch_id)), partition_by=("_batch_id",))
 
 
-def commit_bronze_batch(store: Store, new_files: DataFrame, run_ts: datetime, batch_id: str) -> None:
-    """Record the batch's files in the ledger, counting the lines actually stored."""
+def record_bronze_batch(store: Store, new_files: DataFrame, run_ts: datetime, batch_id: str) -> None:
+    """Write the batch's ledger rows, counting the lines actually stored; visible once committed."""
     stored = store.read(st.BRONZE, merge_schema=True)
     if stored is None:
         counts = new_files.select("file_name", F.lit(0).cast("bigint").alias("row_count"))
@@ -90,17 +90,19 @@ def run_bronze(
 ) -> BronzeResult:
     """Log rejected files, load every new valid file once and record it in the ledger.
 
-    Lines are stored first and the ledger rows last: a run that stops in
-    between leaves nothing visible, and the next run loads those files again.
+    Lines, quarantined lines, reject rows and ledger rows are written first
+    and the commit row last: a run that stops anywhere before the commit
+    leaves nothing visible, and the next run loads those files again.
     """
     run_ts = run_ts or utc_now()
     batch_id = batch_id or new_batch_id()
     classified = classified_landing(landing_files)
     rejected = classified.filter(F.col("outcome") != OUTCOME_VALID)
-    store.append(st.REJECTED, reject_log_rows(rejected, run_ts))
+    store.append(st.REJECTED, reject_log_rows(rejected, run_ts).withColumn("_batch_id", F.lit(batch_id)))
     new = plan_new_files(store, landing_files, batch_id)
     stage_bronze_batch(store, new, sale_rows, run_ts, batch_id)
-    commit_bronze_batch(store, new, run_ts, batch_id)
+    record_bronze_batch(store, new, run_ts, batch_id)
+    store.commit(batch_id, run_ts)
     return BronzeResult(batch_id, new.count(), rejected.count())
 
 

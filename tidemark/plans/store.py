@@ -1,10 +1,10 @@
 """Parquet table store for the four stages, with commit records instead of a transaction log.
 
-Exactly-once ingestion without a table format: bronze lines are appended
-under a ``_batch_id`` partition and the ledger rows naming that batch are
-appended last. Readers keep only batches the ledger names, so a run that
-stops between the two writes leaves nothing visible and the next run loads
-those files again under a new batch id.
+Exactly-once ingestion without a table format: every row a batch writes
+(bronze lines, quarantined lines, reject-log and ledger rows) carries the
+batch id, and one row in ``batch_commits`` is appended last. Readers keep only
+committed batches, so a run that stops anywhere before the commit leaves
+nothing visible and the next run loads those files again under a new id.
 
 Gold tables of a run are written under their own run folder and become
 visible when a row naming the run is appended to ``gold_published``. A full
@@ -34,6 +34,7 @@ QUALITY_LOG = "pipeline_quality_log"
 RUN_METRICS = "pipeline_run_metrics"
 INGESTION_METRICS = "pipeline_ingestion_metrics"
 GOLD_PUBLISHED = "gold_published"
+BATCH_COMMITS = "batch_commits"
 GENERATIONS = "_generations"
 
 LEDGER_SCHEMA = (
@@ -82,8 +83,45 @@ class Store:
 
     # ------------------------------------------------------------ ledger and bronze
 
+    def commit(self, batch_id: str, committed_at: datetime, stream: str | None = None, epoch: int | None = None) -> None:
+        """Make every row written under batch_id visible; the single commit point of a batch."""
+        row = self.spark.createDataFrame(
+            [(batch_id, stream, epoch, committed_at)],
+            "batch_id string, stream string, epoch long, committed_at timestamp",
+        )
+        self.append(BATCH_COMMITS, row)
+
+    def committed_batches(self) -> DataFrame | None:
+        commits = self.read(BATCH_COMMITS)
+        if commits is None:
+            return None
+        return commits.select(F.col("batch_id").alias("_batch_id")).distinct()
+
+    def epoch_committed(self, stream: str, epoch: int) -> bool:
+        """True when a stream's micro-batch was already committed (it is being replayed)."""
+        commits = self.read(BATCH_COMMITS)
+        if commits is None:
+            return False
+        return commits.filter((F.col("stream") == stream) & (F.col("epoch") == epoch)).limit(1).count() > 0
+
+    def _committed(self, table: str, merge_schema: bool = False) -> DataFrame | None:
+        rows = self.read(table, merge_schema=merge_schema)
+        batches = self.committed_batches()
+        if rows is None or batches is None:
+            return None
+        return rows.join(F.broadcast(batches), "_batch_id", "left_semi").drop("_batch_id")
+
     def ledger(self) -> DataFrame | None:
-        return self.read(LEDGER)
+        """Files recorded as loaded: seeded records plus those of committed batches."""
+        rows = self.read(LEDGER)
+        if rows is None:
+            return None
+        batches = self.committed_batches()
+        seeded = rows.filter(F.col("batch_id").isNull())
+        if batches is None:
+            return seeded
+        mine = rows.join(F.broadcast(batches.withColumnRenamed("_batch_id", "batch_id")), "batch_id", "left_semi")
+        return seeded.unionByName(mine)
 
     def seed_ledger(self, load_ledger: DataFrame) -> None:
         """Record files loaded by earlier runs (a ledger kept elsewhere) as already loaded."""
@@ -99,27 +137,18 @@ class Store:
         )
         self.append(LEDGER, rows)
 
-    def committed_batches(self) -> DataFrame | None:
-        ledger = self.ledger()
-        if ledger is None:
-            return None
-        return ledger.filter(F.col("batch_id").isNotNull()).select(F.col("batch_id").alias("_batch_id")).distinct()
-
-    def _committed(self, table: str) -> DataFrame | None:
-        rows = self.read(table, merge_schema=True)
-        batches = self.committed_batches()
-        if rows is None or batches is None:
-            return None
-        return rows.join(F.broadcast(batches), "_batch_id", "left_semi").drop("_batch_id")
-
     def bronze(self) -> DataFrame | None:
         """Bronze lines of committed batches only."""
-        return self._committed(BRONZE)
+        return self._committed(BRONZE, merge_schema=True)
 
     def quarantine(self) -> DataFrame | None:
         """Quarantined lines of committed batches only."""
         return self._committed(QUARANTINE)
 
+    def rejected(self) -> DataFrame | None:
+        """Reject-log rows of committed batches only."""
+        return self._committed(REJECTED)
+
     # ------------------------------------------------------------ gold publication
 
     def publish_gold(self, run_id: str, published_at: datetime) -> None:
