@@ -188,23 +188,29 @@ def _one_row_per_id(df: DataFrame, key: str, attrs: tuple[str, ...]) -> DataFram
 
 
 def clean_seller_register(register: DataFrame) -> DataFrame:
-    """Integer ids, title-cased names, upper-cased states; one row per id."""
+    """Integer ids, title-cased names, upper-cased states; one row per id.
+
+    created_on is an optional extra column, NULL when the register lacks it.
+    """
     cleaned = register.select(
         strict_int("seller_id").alias("seller_id"),
         title_words("seller_name").alias("seller_name"),
         tidy_code("state").alias("state"),
-        F.col("created_on").cast("string").alias("created_on"),
+        _raw(register, "created_on").alias("created_on"),
     ).filter(F.col("seller_id").isNotNull())
     return _one_row_per_id(cleaned, "seller_id", ("seller_name", "state", "created_on"))
 
 
 def clean_product_register(register: DataFrame) -> DataFrame:
-    """Integer ids, title-cased names and categories; one row per id."""
+    """Integer ids, title-cased names and categories; one row per id.
+
+    unit is an optional extra column, NULL when the register lacks it.
+    """
     cleaned = register.select(
         strict_int("product_id").alias("product_id"),
         title_words("product_name").alias("product_name"),
         title_words("category").alias("category"),
-        F.col("unit").cast("string").alias("unit"),
+        _raw(register, "unit").alias("unit"),
     ).filter(F.col("product_id").isNotNull())
     return _one_row_per_id(cleaned, "product_id", ("product_name", "category", "unit"))
 
