@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import money, percent, period_index
-from tidemark.operators.cleanse import passes_rules
+from tidemark.operators.cleanse import failed_rules, passes_rules, type_sales_rows
 from tidemark.operators.joins import small_side
 from tidemark.schemas import OUTCOME_VALID
 
@@ -258,3 +258,10 @@ def status_change_lines(silver: DataFrame) -> DataFrame:
         "order_id", "product_id", "seller_id", F.col("versions").cast("bigint"), "statuses", "files"
     )
 
+
+
+def quarantine_rule_counts(bronze: DataFrame) -> DataFrame:
+    """Lines broken per file period and row rule; a line breaking two rules counts for each."""
+    typed = type_sales_rows(bronze)
+    broken = typed.filter(~passes_rules()).select("ref_year", "ref_month", F.explode(failed_rules()).alias("rule"))
+    return broken.groupBy("ref_year", "ref_month", "rule").agg(_count().cast("bigint").alias("lines"))

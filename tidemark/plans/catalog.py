@@ -248,6 +248,11 @@ def duplicate_groups_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return duplicate_groups(filter_valid_sales(type_sales_rows(_bronze(_landing(spark, sf_dir)))))
 
 
+def quarantine_rule_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quarantined lines per file period and broken rule."""
+    return audit.quarantine_rule_counts(_bronze(_landing(spark, sf_dir)))
+
+
 def quarantine_bad_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lines of valid files that break row rules, with the rules broken."""
     landing = _landing(spark, sf_dir)
@@ -315,6 +320,11 @@ def gold_star_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _gold(_landing(spark, sf_dir))
 
 
+def date_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The gold calendar: one row per day from the first to the last sale date of the fact."""
+    return model.date_dimension_spanning(_gold(_landing(spark, sf_dir)))
+
+
 def seller_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Registered sellers plus an 'Unknown' member per unregistered seller."""
     return _seller_dim(_landing(spark, sf_dir))
