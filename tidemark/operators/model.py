@@ -22,9 +22,14 @@ def orphan_product_ids(silver: DataFrame) -> DataFrame:
     return silver.filter(~F.col("product_registered")).select("product_id").distinct()
 
 
+def registered_sellers(sellers: DataFrame) -> DataFrame:
+    """The registered rows of the seller dimension (no inferred members)."""
+    return sellers.select("seller_id", "seller_name", "state", "created_on", F.lit(False).alias("is_unregistered"))
+
+
 def seller_dimension(sellers: DataFrame, silver: DataFrame) -> DataFrame:
     """Registered sellers plus one 'Unknown' member per unregistered seller in the fact."""
-    known = sellers.select("seller_id", "seller_name", "state", "created_on", F.lit(False).alias("is_unregistered"))
+    known = registered_sellers(sellers)
     inferred = orphan_seller_ids(silver).select(
         "seller_id",
         F.lit("Unknown").alias("seller_name"),

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import half_up_ratio, index_label, money, percent, period_index
-from tidemark.operators.joins import small_side
 from tidemark.operators.model import date_dimension_spanning
 from tidemark.schemas import INACTIVE_DAYS
 
@@ -235,8 +234,22 @@ def top_products_by_quantity(fact: DataFrame, n: int = 5) -> DataFrame:
 
 
 def _with_seller_names(df: DataFrame, seller_dim: DataFrame) -> DataFrame:
-    names = seller_dim.select("seller_id", "seller_name")
-    return df.join(small_side(names), "seller_id", "left")
+    """Seller names and the unregistered flag for per-seller aggregates of the fact.
+
+    seller_dim may be the whole seller dimension or only its registered
+    rows: every seller of the fact missing from it is an inferred member,
+    'Unknown' and unregistered. Both sides hold at most one row per seller;
+    adaptive execution broadcasts whichever its runtime statistics show to
+    be small and otherwise keeps a shuffle join.
+    """
+    names = seller_dim.select("seller_id", "seller_name", "is_unregistered", F.lit(True).alias("_known"))
+    joined = df.join(names, "seller_id", "left")
+    return joined.withColumns(
+        {
+            "seller_name": F.when(F.col("_known"), F.col("seller_name")).otherwise(F.lit("Unknown")),
+            "is_unregistered": F.coalesce("is_unregistered", F.lit(True)),
+        }
+    ).drop("_known")
 
 
 def top_sellers_by_revenue(fact: DataFrame, seller_dim: DataFrame, n: int = 5) -> DataFrame:
@@ -249,10 +262,8 @@ def top_sellers_by_revenue(fact: DataFrame, seller_dim: DataFrame, n: int = 5) -
         .orderBy(F.desc("total_revenue"), "seller_id")
         .limit(n)
     )
-    names = seller_dim.select("seller_id", "seller_name")
     return (
-        F.broadcast(top)
-        .join(names, "seller_id", "left")
+        _with_seller_names(F.broadcast(top), seller_dim)
         .select("seller_id", "seller_name", "total_revenue")
         .orderBy(F.desc("total_revenue"), "seller_id")
     )
@@ -421,8 +432,7 @@ def seller_lifecycle(fact: DataFrame, seller_dim: DataFrame) -> DataFrame:
         _count().alias("periods"),
         F.sum("rev").alias("rev"),
     )
-    flags = seller_dim.select("seller_id", "is_unregistered")
-    return per_seller.join(small_side(flags), "seller_id", "left").select(
+    return _with_seller_names(per_seller, seller_dim).select(
         "seller_id",
         index_label("first_idx").alias("first_period"),
         index_label("last_idx").alias("last_period"),

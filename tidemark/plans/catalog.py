@@ -345,11 +345,13 @@ def _fact_report(fn):
 
 
 def _fact_and_sellers_report(fn):
+    """A report over the fact and seller names: the registered sellers suffice, since
+    every seller of the fact missing from them is an inferred 'Unknown' member."""
+
     def query(spark: SparkSession, sf_dir: str) -> DataFrame:
         landing = _landing(spark, sf_dir)
-        attrs = _silver_attrs(landing)
-        fact = model.gold_fact_from_attributes(attrs, replay_time(landing))
-        return fn(fact, _seller_dim(landing, attrs.select(*SILVER_COLUMNS)))
+        sellers, _ = _registers(landing)
+        return fn(_gold(landing), model.registered_sellers(sellers))
 
     query.__name__ = fn.__name__
     query.__doc__ = fn.__doc__

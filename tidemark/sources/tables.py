@@ -10,10 +10,12 @@ log. ``sources.csv_folder`` builds the same shapes from a folder of real CSVs.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LANDING_TABLES = (
     "landing_files",
@@ -64,13 +66,17 @@ def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Hash-repartition a scan that yields fewer partitions than the cluster can run at once.
 
     A small input stored as one file is read by one task; spreading it lets
-    typing and partial aggregation use every core. A large input already has
-    at least that many splits and is returned unchanged, with no shuffle.
+    typing, row rules and partial aggregation use every core. The line count
+    is observed right after the exchange: filters are not pushed below an
+    observation, so they stay on the spread side instead of running in the
+    single scan task. A large input already has at least that many splits and
+    is returned unchanged, with no shuffle.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, *keys)
+    observed = f"spread_lines_{uuid.uuid4().hex[:8]}"
+    return df.repartition(target, *keys).observe(observed, F.count(F.lit(1)).alias("lines"))
 
 
 def read_table(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
