@@ -8,8 +8,11 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators import layout
+from tidemark.operators import layout, reports
+from tidemark.operators.cleanse import filter_valid_sales, type_sales_rows
+from tidemark.operators.ingest import bronze_rows
 from tidemark.plans import catalog
+from tidemark.sources.landing import valid_files
 from tidemark.sources.tables import Landing
 
 
@@ -35,11 +38,24 @@ def test_silver_plan_stays_in_the_jvm(spark, folder):
 
 
 def test_scan_prunes_columns_and_pushes_filters(spark, folder):
-    plan = plan_of(catalog.monthly_revenue(spark, folder))
+    """A scan with enough splits (as at scale) is not spread: row filters reach the Parquet reader."""
+    landing = Landing(spark, folder)
+    lines = bronze_rows(landing.table("sale_rows"), valid_files(landing.files), F.current_timestamp())
+    plan = plan_of(reports.monthly_revenue(filter_valid_sales(type_sales_rows(lines)).withColumn("net_amount", F.lit(0))))
     assert "PushedFilters: [IsNotNull(order_id)" in plan
     assert "note" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
+def test_small_scan_is_spread_before_row_rules(spark, folder):
+    """A one-file input is spread first; the row rules run after the exchange, on every core."""
+    plan = plan_of(catalog.monthly_revenue(spark, folder))
+    tree = plan.split("\n\n")[0].splitlines()
+    at = next(i for i, line in enumerate(tree) if "CollectMetrics" in line)
+    assert "Filter" in tree[at - 1]
+    assert "Exchange" in tree[at + 1] and "Scan parquet" in tree[at + 2]
+    assert "note" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
 def test_partitioned_fact_prunes_periods(spark, folder, tmp_path):
     fact = catalog.gold_star_build(spark, folder)
     path = str(tmp_path / "fact")

@@ -15,7 +15,7 @@ files are left in place rather than deleted.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,15 +54,17 @@ class Store:
 
     spark: SparkSession
     root: str
+    _generation: int | None = field(default=None, repr=False)
 
     # ------------------------------------------------------------ locations
 
     def generation(self) -> int:
-        gens = read_table_if_exists(self.spark, f"{self.root}/{GENERATIONS}")
-        if gens is None:
-            return 0
-        latest = gens.agg(F.max("generation")).first()[0]
-        return int(latest or 0)
+        """The current generation, read once per Store (one writer per store is assumed)."""
+        if self._generation is None:
+            gens = read_table_if_exists(self.spark, f"{self.root}/{GENERATIONS}")
+            latest = None if gens is None else gens.agg(F.max("generation")).first()[0]
+            self._generation = int(latest or 0)
+        return self._generation
 
     def path(self, table: str) -> str:
         return f"{self.root}/g{self.generation()}/{table}"
@@ -176,4 +178,5 @@ class Store:
         nxt = self.generation() + 1
         row = self.spark.createDataFrame([(nxt, started_at)], "generation int, started_at timestamp")
         append_table(row, f"{self.root}/{GENERATIONS}")
+        self._generation = nxt
         return nxt
