@@ -43,7 +43,9 @@ def bronze_rows(sale_rows: DataFrame, files: DataFrame, run_ts: datetime | Colum
     """Every line of the given files, values untouched, with file lineage.
 
     files carries file_name, seller_id, ref_year and ref_month. Columns a
-    file lacks are NULL. Repeated lines are kept.
+    file lacks are NULL; columns beyond the known sales columns are carried
+    after them, so appending the rows widens the bronze table. Repeated
+    lines are kept.
     """
     lineage = files.select(
         "file_name",
@@ -56,8 +58,10 @@ def bronze_rows(sale_rows: DataFrame, files: DataFrame, run_ts: datetime | Colum
         (F.col(c) if c in sale_rows.columns else F.lit(None)).cast("string").alias(c)
         for c in SALE_VALUE_COLUMNS
     ]
+    extras = [F.col(f"`{c}`") for c in sale_rows.columns if c not in SALE_VALUE_COLUMNS and c != "file_name"]
     return joined.select(
         *values,
+        *extras,
         "_seller_id",
         "_ref_year",
         "_ref_month",

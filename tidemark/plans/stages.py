@@ -198,11 +198,11 @@ def run_monitor(
         "sellers": store.gold("gold_dim_seller", run_id),
         "products": store.gold("gold_dim_product", run_id),
     }
-    results = quality.evaluate_checks(tables, checks)
+    results = store.spark.createDataFrame(quality.collect_checks(tables, checks), quality.RESULT_SCHEMA)
     log = results.select(
         "position",
         "check",
-        F.col("result").cast("string").alias("result"),
+        F.coalesce(F.col("result").cast("string"), F.col("error")).alias("result"),
         F.col("threshold").cast("string").alias("threshold"),
         "status",
         F.lit(run_ts).cast("timestamp").alias("ts"),
