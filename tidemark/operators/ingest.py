@@ -39,7 +39,9 @@ def select_new_files(valid: DataFrame, ledger: DataFrame | None) -> DataFrame:
     return valid.join(small_side(names), "file_name", "left_anti")
 
 
-def bronze_rows(sale_rows: DataFrame, files: DataFrame, run_ts: datetime | Column) -> DataFrame:
+def bronze_rows(
+    sale_rows: DataFrame, files: DataFrame, run_ts: datetime | Column, files_small: bool | None = None
+) -> DataFrame:
     """Every line of the given files, values untouched, with file lineage.
 
     files carries file_name, seller_id, ref_year and ref_month. Columns a
@@ -53,7 +55,7 @@ def bronze_rows(sale_rows: DataFrame, files: DataFrame, run_ts: datetime | Colum
         F.col("ref_year").cast("int").alias("_ref_year"),
         F.col("ref_month").cast("int").alias("_ref_month"),
     )
-    joined = sale_rows.join(small_side(lineage), "file_name")
+    joined = sale_rows.join(small_side(lineage, proven=files_small), "file_name")
     values = [
         (F.col(c) if c in sale_rows.columns else F.lit(None)).cast("string").alias(c)
         for c in SALE_VALUE_COLUMNS

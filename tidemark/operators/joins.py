@@ -14,10 +14,13 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, proven: bool | None = None) -> DataFrame:
     """df with a broadcast hint when it is proven small, otherwise unchanged.
 
-    Beyond the bound the join stays a shuffle join, where adaptive execution
-    splits skewed partitions of the large side.
+    proven carries a bound the caller already established, for instance on
+    the raw table df is filtered or grouped from (neither adds rows); when
+    None, df itself is counted. Beyond the bound the join stays a shuffle
+    join, where adaptive execution splits skewed partitions of the large side.
     """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+    small = fits_broadcast(df, max_rows) if proven is None else proven
+    return F.broadcast(df) if small else df

@@ -62,7 +62,12 @@ def replay_time_value(landing: Landing) -> datetime:
 
 def _bronze(landing: Landing, run_ts: Column | datetime | None = None) -> DataFrame:
     """Every line of every valid file, as a full reload would store it."""
-    return bronze_rows(landing.rows, valid_files(landing.files), run_ts if run_ts is not None else replay_time(landing))
+    ts = run_ts if run_ts is not None else replay_time(landing)
+    return bronze_rows(landing.rows, valid_files(landing.files), ts, files_small=landing.small("landing_files"))
+
+
+def _registers_small(landing: Landing) -> tuple[bool, bool]:
+    return landing.small("seller_register"), landing.small("product_register")
 
 
 def _registers(landing: Landing) -> tuple[DataFrame, DataFrame]:
@@ -72,7 +77,9 @@ def _registers(landing: Landing) -> tuple[DataFrame, DataFrame]:
 def _silver_attrs(landing: Landing, survivor: str = "first_file") -> DataFrame:
     sellers, products = _registers(landing)
     run_ts = replay_time(landing)
-    return silver_with_attributes(_bronze(landing, run_ts), sellers, products, run_ts, survivor)
+    return silver_with_attributes(
+        _bronze(landing, run_ts), sellers, products, run_ts, survivor, registers_small=_registers_small(landing)
+    )
 
 
 def _silver(landing: Landing) -> DataFrame:

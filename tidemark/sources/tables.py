@@ -11,12 +11,14 @@ log. ``sources.csv_folder`` builds the same shapes from a folder of real CSVs.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.joins import fits_broadcast
+
 LANDING_TABLES = (
     "landing_files",
     "sale_rows",
@@ -33,10 +35,20 @@ class Landing:
 
     spark: SparkSession
     folder: str
+    _small: dict = field(default_factory=dict, compare=False, repr=False)
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
 
+    def small(self, name: str) -> bool:
+        """Whether a table is small enough to broadcast, and so is anything filtered or grouped from it.
+
+        Counted once per Landing on the raw table (at most the bound plus one row is read).
+        """
+        if name not in self._small:
+            self._small[name] = fits_broadcast(self.table(name))
+        return self._small[name]
+
     @property
     def files(self) -> DataFrame:
         return self.table("landing_files")
