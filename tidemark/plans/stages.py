@@ -58,11 +58,17 @@ def stage_bronze_batch(
 ) -> None:
     """Write the lines of the batch's files, and their bad lines to quarantine, not yet committed.
 
-    Until the batch is committed, the lines stay invisible to readers.
+    The quarantine reads the batch back from its bronze partition, so it
+    holds exactly the stored lines. Until the batch is committed, neither is
+    visible to readers.
     """
     rows = bronze_rows(sale_rows, new_files, run_ts)
     store.append(st.BRONZE, rows.withColumn("_batch_id", F.lit(batch_id)), partition_by=("_batch_id",))
-    bad = quarantine_rows(rows, run_ts)
+    stored = store.read(st.BRONZE, merge_schema=True)
+    if stored is None:
+        return
+    batch = stored.filter(F.col("_batch_id") == batch_id).drop("_batch_id")
+    bad = quarantine_rows(batch, run_ts)
     store.append(st.QUARANTINE, bad.withColumn("_batch_id", F.lit(batch_id)), partition_by=("_batch_id",))
 
 

@@ -82,10 +82,15 @@ def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     is observed right after the exchange: filters are not pushed below an
     observation, so they stay on the spread side instead of running in the
     single scan task. A large input already has at least that many splits and
-    is returned unchanged, with no shuffle.
+    is returned unchanged, with no shuffle, as is any input on a session that
+    exposes no split count (Spark Connect).
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if splits >= target:
         return df
     observed = f"spread_lines_{uuid.uuid4().hex[:8]}"
     return df.repartition(target, *keys).observe(observed, F.count(F.lit(1)).alias("lines"))
