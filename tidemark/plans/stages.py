@@ -7,6 +7,7 @@ the quality gate passes.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 
@@ -28,6 +29,10 @@ from tidemark.sources.landing import classified_landing
 from tidemark.schemas import OUTCOME_VALID
 
 
+# Threads submitting the gold stage's report writes side by side.
+REPORT_WRITERS = 4
+
+
 def utc_now() -> datetime:
     """The current UTC time to whole seconds, as a naive UTC datetime."""
     return datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
@@ -173,10 +178,23 @@ def run_gold(
     seller_dim.write.mode("overwrite").parquet(store.gold_path(run_id, "gold_dim_seller"))
     product_dim.write.mode("overwrite").parquet(store.gold_path(run_id, "gold_dim_product"))
     seller_dim = store.spark.read.parquet(store.gold_path(run_id, "gold_dim_seller"))
-    calendar = model.date_dimension_spanning(fact)
-    calendar.write.mode("overwrite").parquet(store.gold_path(run_id, "gold_dim_date"))
-    for name, report in gold_reports(fact, seller_dim, as_of).items():
-        report.write.mode("overwrite").parquet(store.gold_path(run_id, name))
+    outputs = {"gold_dim_date": model.date_dimension_spanning(fact), **gold_reports(fact, seller_dim, as_of)}
+    write_concurrently({store.gold_path(run_id, name): df for name, df in outputs.items()})
+
+
+def write_concurrently(tables: dict[str, DataFrame], workers: int = REPORT_WRITERS) -> None:
+    """Overwrite several independent tables, submitting their jobs from a few threads.
+
+    Each report is small next to the fact it reads; running their jobs side
+    by side keeps executors busy instead of idling between short jobs.
+    """
+    def write(item: tuple[str, DataFrame]) -> None:
+        path, df = item
+        df.write.mode("overwrite").parquet(path)
+
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for _ in pool.map(write, tables.items()):
+            pass
 
 
 @dataclass
