@@ -94,3 +94,17 @@ def seller_register(spark: SparkSession) -> DataFrame:
 
 def product_register(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(PRODUCTS, "product_id string, product_name string, category string, unit string")
+
+
+def write_tables(spark: SparkSession, root, extra: dict[str, DataFrame] | None = None) -> str:
+    """Write the landing tables of this folder as Parquet under root; returns root as text."""
+    tables = {
+        "landing_files": manifest(spark),
+        "sale_rows": sale_rows(spark),
+        "seller_register": seller_register(spark),
+        "product_register": product_register(spark),
+        **(extra or {}),
+    }
+    for name, df in tables.items():
+        df.coalesce(1).write.parquet(str(root / f"{name}.parquet"))
+    return str(root)

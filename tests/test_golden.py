@@ -15,11 +15,7 @@ from tidemark.plans import catalog
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     root = tmp_path_factory.mktemp("golden-landing")
-    tables = {
-        "landing_files": golden.manifest(spark),
-        "sale_rows": golden.sale_rows(spark),
-        "seller_register": golden.seller_register(spark),
-        "product_register": golden.product_register(spark),
+    extra = {
         "load_ledger": spark.createDataFrame(
             [("1_2025_01_sales.csv", 1, 2025, 1, 10, golden.RUN_TS)],
             "file_name string, seller_id long, ref_year int, ref_month int, row_count long, processed_at timestamp",
@@ -29,9 +25,7 @@ def folder(spark, tmp_path_factory):
             "started_at timestamp, ended_at timestamp, status string, error_message string"
         ),
     }
-    for name, df in tables.items():
-        df.coalesce(1).write.parquet(str(root / f"{name}.parquet"))
-    return str(root)
+    return golden.write_tables(spark, root, extra)
 
 
 def rows(df, *cols):

@@ -94,3 +94,11 @@ def test_gate_passes_and_publishes(spark, store, landing):
     assert store.gold("gold_agg_monthly_revenue").count() == 3
     metrics = store.read(st.INGESTION_METRICS).first()
     assert (metrics["files_loaded"], metrics["rows_loaded"], metrics["files_rejected"]) == (7, 18, 3)
+
+
+def test_command_line_run_reports_a_blocked_gate(spark, tmp_path):
+    from tidemark.__main__ import main
+
+    folder = golden.write_tables(spark, tmp_path / "landing")
+    assert main(["run", "--landing", folder, "--store", str(tmp_path / "cli-store")]) == 2
+    assert main(["bronze", "--landing", folder, "--store", str(tmp_path / "cli-store")]) == 0
