@@ -262,6 +262,7 @@ def top_sellers_by_revenue(fact: DataFrame, seller_dim: DataFrame, n: int = 5) -
         .orderBy(F.desc("total_revenue"), "seller_id")
         .limit(n)
     )
+    # top holds at most n rows, so broadcasting it is bounded by n.
     return (
         _with_seller_names(F.broadcast(top), seller_dim)
         .select("seller_id", "seller_name", "total_revenue")

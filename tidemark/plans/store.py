@@ -21,6 +21,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.joins import small_side
 from tidemark.sources.tables import append_table, overwrite_table, read_table_if_exists
 
 BRONZE = "bronze_sales_raw"
@@ -111,7 +112,7 @@ class Store:
         batches = self.committed_batches()
         if rows is None or batches is None:
             return None
-        return rows.join(F.broadcast(batches), "_batch_id", "left_semi").drop("_batch_id")
+        return rows.join(small_side(batches), "_batch_id", "left_semi").drop("_batch_id")
 
     def ledger(self) -> DataFrame | None:
         """Files recorded as loaded: seeded records plus those of committed batches."""
@@ -122,7 +123,7 @@ class Store:
         seeded = rows.filter(F.col("batch_id").isNull())
         if batches is None:
             return seeded
-        mine = rows.join(F.broadcast(batches.withColumnRenamed("_batch_id", "batch_id")), "batch_id", "left_semi")
+        mine = rows.join(small_side(batches.withColumnRenamed("_batch_id", "batch_id")), "batch_id", "left_semi")
         return seeded.unionByName(mine)
 
     def seed_ledger(self, load_ledger: DataFrame) -> None:
