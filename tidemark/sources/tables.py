@@ -55,7 +55,14 @@ class Landing:
 
     @property
     def rows(self) -> DataFrame:
-        return spread(self.table("sale_rows"), ("file_name", "order_id"))
+        """The sale lines, spread when the scan is too small to use every core.
+
+        The same DataFrame is returned on every access, so plans that read the
+        lines twice (typed lines and silver, say) share one scan and exchange.
+        """
+        if "rows" not in self._small:
+            self._small["rows"] = spread(self.table("sale_rows"), ("file_name", "order_id"))
+        return self._small["rows"]
 
     @property
     def seller_register(self) -> DataFrame:
