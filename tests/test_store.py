@@ -89,6 +89,9 @@ def test_gate_passes_and_publishes(spark, store, landing):
         checks=checks,
     )
     assert summary.monitor.passed
+    funnel = store.read(st.ROW_FUNNEL).first()
+    assert (funnel["rows_in"], funnel["rejected"], funnel["duplicates"], funnel["kept"]) == (18, 6, 2, 10)
+    assert (funnel["late"], funnel["completed"]) == (1, 7)
     assert store.published_run() == summary.run_id
     assert store.gold("gold_fact_sales").count() == 10
     assert store.gold("gold_agg_monthly_revenue").count() == 3

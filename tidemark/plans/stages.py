@@ -11,14 +11,18 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidemark.operators import audit, model, quality, reports
 from tidemark.operators.cleanse import (
-    build_silver,
+    attach_registers,
     clean_product_register,
     clean_seller_register,
+    dedup_sales,
+    filter_valid_sales,
+    late_arriving,
+    passes_rules,
     quarantine_rows,
     type_sales_rows,
 )
@@ -26,7 +30,7 @@ from tidemark.operators.ingest import bronze_rows, ledger_rows, reject_log_rows,
 from tidemark.plans import store as st
 from tidemark.plans.store import Store, new_batch_id
 from tidemark.sources.landing import classified_landing
-from tidemark.schemas import OUTCOME_VALID
+from tidemark.schemas import OUTCOME_VALID, SILVER_COLUMNS
 
 
 # Threads submitting the gold stage's report writes side by side.
@@ -132,18 +136,52 @@ def run_silver(
     product_register: DataFrame,
     run_ts: datetime | None = None,
     survivor: str = "first_file",
-) -> None:
-    """Overwrite the silver fact and the cleaned registers from committed bronze."""
+) -> dict[str, int]:
+    """Overwrite the silver fact and the cleaned registers from committed bronze.
+
+    The row funnel is counted while the fact is written, by observations on
+    the typed and the final lines, so it costs no extra pass over the data;
+    it is appended to the row funnel table and returned.
+    """
     run_ts = run_ts or utc_now()
     bronze = store.bronze()
     if bronze is None:
         raise RuntimeError("no committed bronze batch to transform")
-    sellers = clean_seller_register(seller_register)
-    products = clean_product_register(product_register)
-    store.overwrite(st.SILVER_SELLERS, sellers)
-    store.overwrite(st.SILVER_PRODUCTS, products)
+    store.overwrite(st.SILVER_SELLERS, clean_seller_register(seller_register))
+    store.overwrite(st.SILVER_PRODUCTS, clean_product_register(product_register))
     sellers, products = store.read(st.SILVER_SELLERS), store.read(st.SILVER_PRODUCTS)
-    store.overwrite(st.SILVER_FACT, build_silver(bronze, sellers, products, run_ts, survivor))
+    lines_in, lines_kept = Observation("silver_lines_in"), Observation("silver_lines_kept")
+    typed = type_sales_rows(bronze).observe(
+        lines_in, F.count(F.lit(1)).alias("rows_in"), F.count_if(~passes_rules()).alias("rejected")
+    )
+    deduped = dedup_sales(filter_valid_sales(typed), survivor)
+    silver = (
+        attach_registers(deduped, sellers, products)
+        .withColumns({"late_arriving": late_arriving(), "silver_ts": F.lit(run_ts).cast("timestamp")})
+        .select(*SILVER_COLUMNS)
+        .observe(
+            lines_kept,
+            F.count(F.lit(1)).alias("kept"),
+            F.count_if(F.col("late_arriving")).alias("late"),
+            F.count_if(F.col("status") == "completed").alias("completed"),
+        )
+    )
+    store.overwrite(st.SILVER_FACT, silver)
+    counts = {**lines_in.get, **lines_kept.get}
+    funnel = {
+        "rows_in": counts["rows_in"],
+        "rejected": counts["rejected"],
+        "duplicates": counts["rows_in"] - counts["rejected"] - counts["kept"],
+        "kept": counts["kept"],
+        "late": counts["late"],
+        "completed": counts["completed"],
+    }
+    row = store.spark.createDataFrame(
+        [(*funnel.values(), run_ts)],
+        "rows_in long, rejected long, duplicates long, kept long, late long, completed long, recorded_at timestamp",
+    )
+    store.append(st.ROW_FUNNEL, row)
+    return funnel
 
 
 # Stored report tables of the gold stage and the operator that computes each.

@@ -34,6 +34,7 @@ SILVER_PRODUCTS = "silver_dim_products"
 QUALITY_LOG = "pipeline_quality_log"
 RUN_METRICS = "pipeline_run_metrics"
 INGESTION_METRICS = "pipeline_ingestion_metrics"
+ROW_FUNNEL = "pipeline_row_funnel"
 GOLD_PUBLISHED = "gold_published"
 BATCH_COMMITS = "batch_commits"
 GENERATIONS = "_generations"
