@@ -86,3 +86,18 @@ def test_classification_order(spark):
         "4_2025_01_sales.csv": "valid",
         "bad_2025_01_sales.csv": "invalid_filename_pattern",
     }
+
+
+def test_arrival_delays_roll_over_the_year(spark):
+    from datetime import datetime
+
+    from tidemark.operators.audit import file_arrival_delays
+
+    rows = [
+        ("1_2024_12_sales.csv", datetime(2025, 1, 3, 12, 0), 10, "h"),
+        ("1_2025_01_sales.csv", datetime(2025, 1, 31, 23, 59), 10, "h"),
+        ("1_2025_02_sales.csv", datetime(2025, 3, 1, 0, 0), 10, "h"),
+    ]
+    manifest = spark.createDataFrame(rows, "file_name string, landed_at timestamp, byte_size long, header string")
+    got = {r["file_name"]: r["days_after_period"] for r in file_arrival_delays(parse_file_names(manifest)).collect()}
+    assert got == {"1_2024_12_sales.csv": 2, "1_2025_01_sales.csv": -1, "1_2025_02_sales.csv": 0}
