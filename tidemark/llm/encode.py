@@ -20,9 +20,11 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +80,11 @@ def pieces(text: bytes, chunk_bytes: int = CHUNK_BYTES) -> list[tuple[bytes, boo
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+def public_tokenizer(folder: str | None = None) -> str:
+    """The JSON of the byte-level tokenizer byte_bpe_50k in a folder; by default the one that TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text()
+
+
 @lru_cache(maxsize=2)
 def byte_tokenizer(tokenizer_json: str) -> tiktoken.Encoding:
     """The tokenizer that a JSON file of the tokenizers library describes, in a form that encodes new words faster.

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import os
-from pathlib import Path
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, encode, licenses, pii, quality, resample, secrets, shards
+from tidemark.llm import decontaminate, encode, language_model, licenses, near_duplicates, pii, quality, resample, secrets, shards
 from tidemark.llm.spans import base_spans, count_of, joined_spans
 from tidemark.session import scratch_path
 
@@ -51,12 +48,17 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shuffled corpus in 16 shards: where each document goes."""
-    docs = shards.assign_shards(_table(spark, folder, "documents"))
     text = F.coalesce("text", F.lit(""))
-    return docs.select(
+    measured = _table(spark, folder, "documents").select(
         "doc_id",
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
+        "_metadata",
+    )
+    return shards.assign_shards(measured).select(
+        "doc_id",
+        "size",
+        "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         "slot",
@@ -117,6 +119,18 @@ def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of each document, with digests of its token ids and of the text decoded from them."""
-    tokenizer = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text()
-    encoded = encode.encode_texts(_table(spark, folder, "documents"), tokenizer, keep=["doc_id"], digests=True)
+    encoded = encode.encode_texts(_table(spark, folder, "documents"), encode.public_tokenizer(), keep=["doc_id"], digests=True)
     return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of each document under a bigram model; a tenth of them, by the check sum of their ids, is held out."""
+    docs = _table(spark, folder, "documents")
+    fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10
+    return language_model.score_texts(docs, fold != 0, keep=["doc_id"])
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates that each document is in, named by its least document, and its text's links."""
+    classes = near_duplicates.near_duplicate_classes(_table(spark, folder, "documents"), "doc_id")
+    return classes.select("doc_id", "class_id", "n_links")

@@ -62,14 +62,15 @@ def numbered_rows(docs: DataFrame) -> tuple[DataFrame, int]:
 def assign_shards(docs: DataFrame, shards: int = 16, seed: int = 0) -> DataFrame:
     """Every row with its ``shard`` and its ``slot`` in it; shards differ by one row at most.
 
-    docs is read from Parquet files. Slots of a shard run from 0 without gaps.
+    docs is read from Parquet files; after a projection it still has their
+    ``_metadata`` column, which isn't returned. Slots of a shard run from 0 without gaps.
     Repeated rows and nulls are rows like others. Columns named ``row_number``,
     ``shard`` or ``slot`` are replaced. An empty table gives an empty result.
     """
     numbered, total = numbered_rows(docs.drop("row_number", "shard", "slot"))
     placed = numbered.withColumn("_place", shuffled_place(F.col("row_number"), total, seed))
     return placed.select(
-        *(c for c in placed.columns if c not in ("_place", "row_number")),
+        *(c for c in placed.columns if c not in ("_place", "row_number", "_metadata")),
         (F.col("_place") % shards).cast("int").alias("shard"),
         F.floor(F.col("_place") / shards).cast("long").alias("slot"),
     )
