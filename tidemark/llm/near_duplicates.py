@@ -143,7 +143,8 @@ def similar_links(keyed: DataFrame, text: str, recall: float = RECALL) -> DataFr
 
     wanted = candidates.select(F.explode(F.array("a", "b")).alias("_key")).distinct()
     path = scratch_path(spark, "shingles")
-    texts.join(wanted, "_key", "left_semi").mapInArrow(_sets(text, _shingle_sets), "node string, shingles binary").dropDuplicates(
+    # The few keys are hashed, so the texts needn't be sorted.
+    texts.join(wanted.hint("shuffle_hash"), "_key", "left_semi").mapInArrow(_sets(text, _shingle_sets), "node string, shingles binary").dropDuplicates(
         ["node"]
     ).write.parquet(path)
     sets = spark.read.parquet(path)
