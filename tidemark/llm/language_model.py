@@ -137,25 +137,46 @@ def _add_up(asked: pa.Table) -> pa.Table:
     )
 
 
-class _Batch:
-    """A batch's documents in order, with the training counts of each token, its context and its bigram."""
+def _count_tokens(keep: list[str], bits: int):
+    """A function for cogrouped batches: each document with the training counts of its tokens, and of the bigrams that end at them."""
 
-    def __init__(self, docs: pa.Table, answers: pa.Table, bits: int):
-        self.docs = docs.sort_by("_place")
+    def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by([("_order", "ascending"), ("_range", "ascending")])
         order = answers.column("_order").to_numpy()
         totals = answers.column("_totals").to_pylist()
         words = np.concatenate([_unpack_sorted(x) for x in answers.column("_grams").to_pylist() if x is not None])
         of_word, of_pair = (np.concatenate([_unpack(x, np.int64) for x, o in zip(totals, order) if o == k]) for k in (1, 2))
-        streams = [_unpack(x, np.uint32) for x in self.docs.column("_tokens").to_pylist()]
-        self.sizes = np.array([len(s) for s in streams])
-        self.starts = np.cumsum(self.sizes) - self.sizes
+        docs = docs.sort_by("_place")
+        streams = [_unpack(x, np.uint32) for x in docs.column("_tokens").to_pylist()]
+        ends = np.cumsum([len(s) for s in streams])
         stream = np.concatenate(streams)
-        self.token = of_word[stream]
-        # Each text begins after an end: its own place's, whose count is the same.
-        end = of_word[np.searchsorted(words, END)]
-        self.context = np.concatenate([[end], self.token[:-1]])
-        self.pair = of_pair[_pairs(words, stream, bits)[1]]
+        token, pair = of_word[stream], of_pair[_pairs(words, stream, bits)[1]]
+        cuts = [(end - len(s), end) for s, end in zip(streams, ends)]
+        columns = {c: docs.column(c) for c in [*keep, "_train"]}
+        counts = {n: pa.array([_pack(x[a:b]) for a, b in cuts], pa.binary()) for n, x in (("_of_token", token), ("_of_pair", pair))}
+        return pa.table(columns | counts)
+
+    return run
+
+
+class _Counts:
+    """The counts of some documents' tokens, of the contexts before them and of their bigrams."""
+
+    def __init__(self, docs: pa.RecordBatch):
+        tokens = [_unpack(x, np.int64) for x in docs.column("_of_token").to_pylist()]
+        self.sizes = np.array([len(t) for t in tokens])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.token = np.concatenate(tokens)
+        self.pair = np.concatenate([_unpack(x, np.int64) for x in docs.column("_of_pair").to_pylist()])
+        # A text begins after an end, which is also its own last token.
+        self.context = np.concatenate([[0], self.token[:-1]])
+        self.context[self.starts] = self.token[self.starts + self.sizes - 1]
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            yield batch.slice(at, 500)
 
 
 def context_class(count: np.ndarray) -> np.ndarray:
@@ -169,17 +190,17 @@ def _bin(estimate: np.ndarray) -> np.ndarray:
         return np.where(estimate > 0, np.clip(np.floor(-2 * np.log2(estimate)) + 1, 1, BINS - 1), 0).astype(np.int64)
 
 
-def _deleted(bits: int, total: int):
-    """A function for cogrouped batches: how many training tokens have which estimates once they are deleted from the counts."""
+def _deleted(total: int):
+    """A function for mapInArrow: how many training tokens have which estimates once they are deleted from the counts."""
 
-    def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        batch = _Batch(docs, answers, bits)
-        train = np.repeat(batch.docs.column("_train").to_numpy(), batch.sizes).astype(bool)
-        token, context, pair = batch.token[train] - 1, batch.context[train] - 1, batch.pair[train] - 1
-        of_pair = _bin(np.where(context > 0, pair / np.maximum(context, 1), 0))
-        cells = (context_class(context) * BINS + of_pair) * BINS + _bin(token / max(total - 1, 1))
-        found, counts = np.unique(cells, return_counts=True)
-        return pa.table({"cell": pa.array(found, pa.int64()), "n": pa.array(counts, pa.int64())})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            counts = _Counts(part)
+            token, context, pair = counts.token - 1, counts.context - 1, counts.pair - 1
+            of_pair = _bin(np.where(context > 0, pair / np.maximum(context, 1), 0))
+            cells = (context_class(context) * BINS + of_pair) * BINS + _bin(token / max(total - 1, 1))
+            found, n = np.unique(cells, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(n, pa.int64())], ["cell", "n"])
 
     return run
 
@@ -202,17 +223,20 @@ def learn_weights(cells: np.ndarray, counts: np.ndarray, distinct: int, steps: i
     return weights
 
 
-def _score(keep: list[str], bits: int, total: int, distinct: int, weights: np.ndarray):
-    def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        batch = _Batch(docs, answers, bits)
-        own = weights[context_class(batch.context)]
-        chance = own[:, 0] * batch.pair / np.maximum(batch.context, 1)
-        chance += own[:, 1] * batch.token / max(total, 1) + own[:, 2] / (distinct + 1)
-        base = np.log10((batch.token + 0.1) / (total + 0.1 * (distinct + 1)))
-        sums = [np.add.reduceat(x, batch.starts) for x in ((batch.token > 0).astype(np.int64), base, np.log10(chance))]
-        results = {"n_tokens": pa.array(batch.sizes, pa.int64()), "n_known": sums[0], "base_score": sums[1], "score": sums[2]}
-        columns = {c: batch.docs.column(c) for c in keep}
-        return pa.table(columns | {"held_out": pa.array(~batch.docs.column("_train").to_numpy().astype(bool))} | results)
+def _score(keep: list[str], total: int, distinct: int, weights: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            counts = _Counts(part)
+            own = weights[context_class(counts.context)]
+            chance = own[:, 0] * counts.pair / np.maximum(counts.context, 1)
+            chance += own[:, 1] * counts.token / max(total, 1) + own[:, 2] / (distinct + 1)
+            base = np.log10((counts.token + 0.1) / (total + 0.1 * (distinct + 1)))
+            known, base, score = (
+                np.add.reduceat(x, counts.starts) for x in ((counts.token > 0).astype(np.int64), base, np.log10(chance))
+            )
+            results = [pa.array(counts.sizes, pa.int64()), pa.array(known), pa.array(base), pa.array(score)]
+            names = [*keep, "_train", "n_tokens", "n_known", "base_score", "score"]
+            yield pa.RecordBatch.from_arrays([part.column(c) for c in names[: len(keep) + 1]] + results, names)
 
     return run
 
@@ -256,9 +280,15 @@ def score_texts(docs: DataFrame, is_training: Column, text: str = "text", keep:
 
     texts = stored.filter("documents").select(*keep, "_train", "_batch", "_place", "_tokens").groupBy("_batch")
     with_answers = texts.cogroup(answers.select("_batch", "_order", "_range", "_grams", "_totals").groupBy("_batch"))
-    cells = with_answers.applyInArrow(_deleted(bits, total), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    counted = cells.toPandas()
-    weights = learn_weights(counted["cell"].to_numpy(np.int64), counted["n"].to_numpy(float), distinct)
-    result = "held_out boolean, n_tokens long, n_known long, base_score double, score double"
-    scored = with_answers.applyInArrow(_score(keep, bits, total, distinct, weights), ", ".join([*kept, result]))
-    return scored.withColumn("train_tokens", F.lit(total).cast("long")).select(*keep, *RESULTS)
+    own, path = "_train boolean, _of_token binary, _of_pair binary", scratch_path(spark, "counts")
+    with_answers.applyInArrow(_count_tokens(keep, bits), ", ".join([*kept, own])).write.parquet(path)
+    counted = spark.read.schema(", ".join([*kept, own])).parquet(path)
+
+    cells = counted.filter("_train").select("_of_token", "_of_pair").mapInArrow(_deleted(total), "cell long, n long")
+    cells = cells.groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    weights = learn_weights(cells["cell"].to_numpy(np.int64), cells["n"].to_numpy(float), distinct)
+    result = "_train boolean, n_tokens long, n_known long, base_score double, score double"
+    scored = counted.mapInArrow(_score(keep, total, distinct, weights), ", ".join([*kept, result]))
+    return scored.select(
+        *keep, (~F.col("_train")).alias("held_out"), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score"
+    )
