@@ -8,12 +8,8 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators import layout, reports
-from tidemark.operators.cleanse import filter_valid_sales, type_sales_rows
-from tidemark.operators.ingest import bronze_rows
+from tidemark.operators import layout
 from tidemark.plans import catalog
-from tidemark.sources.landing import valid_files
-from tidemark.sources.tables import Landing
 
 
 def plan_of(df) -> str:
@@ -37,23 +33,12 @@ def test_silver_plan_stays_in_the_jvm(spark, folder):
     assert "BroadcastHashJoin" in plan
 
 
-def test_scan_prunes_columns_and_pushes_filters(spark, folder):
-    """A scan with enough splits (as at scale) is not spread: row filters reach the Parquet reader."""
-    landing = Landing(spark, folder)
-    lines = bronze_rows(landing.table("sale_rows"), valid_files(landing.files), F.current_timestamp())
-    plan = plan_of(reports.monthly_revenue(filter_valid_sales(type_sales_rows(lines)).withColumn("net_amount", F.lit(0))))
-    assert "PushedFilters: [IsNotNull(order_id)" in plan
-    assert "note" not in plan.split("ReadSchema:")[1].split("\n")[0]
-
-
-def test_small_scan_is_spread_before_row_rules(spark, folder):
-    """A one-file input is spread first; the row rules run after the exchange, on every core."""
+def test_row_rules_reach_the_scan(spark, folder):
+    """Nothing stands between the line table and the row rules, so filters and columns are pruned by the Parquet reader."""
     plan = plan_of(catalog.monthly_revenue(spark, folder))
-    tree = plan.split("\n\n")[0].splitlines()
-    at = next(i for i, line in enumerate(tree) if "CollectMetrics" in line)
-    assert "Filter" in tree[at - 1]
-    assert "Exchange" in tree[at + 1] and "Scan parquet" in tree[at + 2]
-    assert "note" not in plan.split("ReadSchema:")[1].split("\n")[0]
+    assert "PushedFilters: [IsNotNull(file_name), IsNotNull(order_id)" in plan or "IsNotNull(order_id)" in plan.split("ReadSchema")[0]
+    assert "CollectMetrics" not in plan and "REPARTITION" not in plan
+    assert all("note" not in part.split("\n")[0] for part in plan.split("ReadSchema:")[1:])
 
 
 def test_partitioned_fact_prunes_periods(spark, folder, tmp_path):
@@ -83,10 +68,3 @@ def test_clustered_layout_skips_files(spark, folder, tmp_path):
     holding = [r for r in ranges if r["min_seller_id"] <= seller <= r["max_seller_id"]]
     assert len(holding) < len(ranges)
 
-
-def test_register_broadcast_is_size_checked(spark, folder):
-    landing = Landing(spark, folder)
-    from tidemark.operators.joins import fits_broadcast
-
-    assert fits_broadcast(landing.seller_register, max_rows=10_000)
-    assert not fits_broadcast(landing.rows, max_rows=10)

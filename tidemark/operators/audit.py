@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import money, percent, period_index
 from tidemark.operators.cleanse import failed_rules, passes_rules, type_sales_rows
-from tidemark.operators.joins import small_side
 from tidemark.schemas import OUTCOME_VALID
 
 
@@ -164,11 +163,11 @@ def ledger_reconciliation(ledger: DataFrame, manifest: DataFrame, sale_rows: Dat
     in_folder = manifest.select("file_name", F.lit(True).alias("present"))
     recorded = per_file.select("file_name")
     current = (
-        sale_rows.join(small_side(recorded), "file_name", "left_semi")
+        sale_rows.join(recorded, "file_name", "left_semi")
         .groupBy("file_name")
         .agg(_count().alias("lines"))
     )
-    joined = per_file.join(small_side(in_folder), "file_name", "left").join(current, "file_name", "left")
+    joined = per_file.join(in_folder, "file_name", "left").join(current, "file_name", "left")
     present = F.coalesce("present", F.lit(False))
     current_rows = F.when(present, F.coalesce("lines", F.lit(0)))
     out = joined.select(
@@ -205,7 +204,7 @@ def resend_file_changes(valid: DataFrame, sale_rows: DataFrame) -> DataFrame:
         pairs.select(F.col("resend_file").alias("file_name"), "resend_file", F.lit(0).alias("is_original"))
     )
     line = ["order_id", "product_id", "quantity", "amount", "discount", "status", "sale_date"]
-    tagged = sale_rows.join(small_side(roles), "file_name")
+    tagged = sale_rows.join(roles, "file_name")
     per_line = tagged.groupBy("resend_file", *line).agg(
         F.max("is_original").alias("in_original"),
         F.max(1 - F.col("is_original")).alias("in_resend"),

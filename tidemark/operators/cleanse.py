@@ -21,7 +21,6 @@ from tidemark.functions.text import (
     title_words,
 )
 from tidemark.operators.ingest import ts_literal
-from tidemark.operators.joins import small_side
 from tidemark.schemas import DEDUP_KEY, MONEY, SILVER_COLUMNS, TYPED_COLUMNS, VALID_STATUSES
 
 
@@ -215,24 +214,14 @@ def clean_product_register(register: DataFrame) -> DataFrame:
     return _one_row_per_id(cleaned, "product_id", ("product_name", "category", "unit"))
 
 
-def attach_registers(
-    sales: DataFrame,
-    sellers: DataFrame,
-    products: DataFrame,
-    registers_small: tuple[bool | None, bool | None] = (None, None),
-) -> DataFrame:
+def attach_registers(sales: DataFrame, sellers: DataFrame, products: DataFrame) -> DataFrame:
     """Left-join the cleaned registers: registration flags plus state, product name and category.
 
-    Registers hold one row per id, so the row count is preserved. Each
-    register is broadcast only when proven small: registers_small carries
-    bounds the caller proved on the raw registers (None: count the cleaned one).
+    Registers hold one row per id, so the row count is preserved.
     """
     s = sellers.select("seller_id", "state", F.lit(True).alias("_seller_hit"))
     p = products.select("product_id", "product_name", "category", F.lit(True).alias("_product_hit"))
-    sellers_small, products_small = registers_small
-    joined = sales.join(small_side(s, proven=sellers_small), "seller_id", "left").join(
-        small_side(p, proven=products_small), "product_id", "left"
-    )
+    joined = sales.join(s, "seller_id", "left").join(p, "product_id", "left")
     return joined.withColumns(
         {
             "seller_registered": F.coalesce("_seller_hit", F.lit(False)),
@@ -252,14 +241,13 @@ def silver_with_attributes(
     products: DataFrame,
     run_ts: datetime | Column,
     survivor: str = "first_file",
-    registers_small: tuple[bool | None, bool | None] = (None, None),
 ) -> DataFrame:
     """Silver lines plus register attributes, from one join per register.
 
     The silver table keeps the flags; gold keeps the attributes as well.
     """
     deduped = dedup_sales(filter_valid_sales(type_sales_rows(bronze)), survivor)
-    return attach_registers(deduped, sellers, products, registers_small).withColumns(
+    return attach_registers(deduped, sellers, products).withColumns(
         {"late_arriving": late_arriving(), "silver_ts": ts_literal(run_ts)}
     )
 

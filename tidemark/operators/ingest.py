@@ -12,7 +12,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import small_side
 from tidemark.schemas import SALE_VALUE_COLUMNS
 
 
@@ -36,12 +35,10 @@ def select_new_files(valid: DataFrame, ledger: DataFrame | None) -> DataFrame:
     names = ledger_file_names(ledger)
     if names is None:
         return valid
-    return valid.join(small_side(names), "file_name", "left_anti")
+    return valid.join(names, "file_name", "left_anti")
 
 
-def bronze_rows(
-    sale_rows: DataFrame, files: DataFrame, run_ts: datetime | Column, files_small: bool | None = None
-) -> DataFrame:
+def bronze_rows(sale_rows: DataFrame, files: DataFrame, run_ts: datetime | Column) -> DataFrame:
     """Every line of the given files, values untouched, with file lineage.
 
     files carries file_name, seller_id, ref_year and ref_month. Columns a
@@ -55,7 +52,7 @@ def bronze_rows(
         F.col("ref_year").cast("int").alias("_ref_year"),
         F.col("ref_month").cast("int").alias("_ref_month"),
     )
-    joined = sale_rows.join(small_side(lineage, proven=files_small), "file_name")
+    joined = sale_rows.join(lineage, "file_name")
     values = [
         (F.col(c) if c in sale_rows.columns else F.lit(None)).cast("string").alias(c)
         for c in SALE_VALUE_COLUMNS
@@ -76,7 +73,7 @@ def line_counts(sale_rows: DataFrame, files: DataFrame) -> DataFrame:
     """file_name and its number of lines, repeated lines counted, 0 for header-only files."""
     names = files.select("file_name")
     counts = (
-        sale_rows.join(small_side(names), "file_name", "left_semi")
+        sale_rows.join(names, "file_name", "left_semi")
         .groupBy("file_name")
         .agg(F.count(F.lit(1)).alias("row_count"))
     )

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.ingest import ts_literal
-from tidemark.operators.joins import small_side
 from tidemark.schemas import GOLD_EXTRA_COLUMNS, MONEY, SILVER_COLUMNS
 
 
@@ -79,7 +78,7 @@ def enrich_sales(
     """
     s = sellers.select("seller_id", "state")
     p = products.select("product_id", "product_name", "category")
-    joined = silver.join(small_side(s), "seller_id", "left").join(small_side(p), "product_id", "left")
+    joined = silver.join(s, "seller_id", "left").join(p, "product_id", "left")
     return gold_fact_from_attributes(joined, run_ts)
 
 

@@ -201,10 +201,10 @@ def cancellation_rate(fact: DataFrame) -> DataFrame:
 
 def seller_recurrence(fact: DataFrame) -> DataFrame:
     """Sellers active in more than one file period ('Recorrente') against one ('Novo')."""
-    periods = fact.groupBy("seller_id", "ref_year", "ref_month").agg(_count().alias("n"))
-    per_seller = periods.groupBy("seller_id").agg(_count().alias("active_months"))
-    tipo = F.when(F.col("active_months") > 1, F.lit("Recorrente")).otherwise(F.lit("Novo"))
-    return per_seller.groupBy(tipo.alias("tipo")).agg(_count().cast("bigint").alias("quantidade"))
+    period = F.struct("ref_year", "ref_month")
+    spans = fact.groupBy("seller_id").agg(F.min(period).alias("first"), F.max(period).alias("last"))
+    tipo = F.when(F.col("last") > F.col("first"), F.lit("Recorrente")).otherwise(F.lit("Novo"))
+    return spans.groupBy(tipo.alias("tipo")).agg(_count().cast("bigint").alias("quantidade"))
 
 
 # ---------------------------------------------------------------- top-k

@@ -45,6 +45,10 @@ from tidemark.sources.landing import (
 from tidemark.sources.tables import Landing
 
 BRONZE_COLUMNS = (*SALE_VALUE_COLUMNS, *LINEAGE_COLUMNS)
+BRONZE_SCHEMA = ", ".join(
+    [*(f"{c} string" for c in SALE_VALUE_COLUMNS)]
+    + ["_seller_id int", "_ref_year int", "_ref_month int", "_source_file string", "_bronze_ts timestamp"]
+)
 
 
 # ------------------------------------------------------------------ shared chain
@@ -63,11 +67,7 @@ def replay_time_value(landing: Landing) -> datetime:
 def _bronze(landing: Landing, run_ts: Column | datetime | None = None) -> DataFrame:
     """Every line of every valid file, as a full reload would store it."""
     ts = run_ts if run_ts is not None else replay_time(landing)
-    return bronze_rows(landing.rows, valid_files(landing.files), ts, files_small=landing.small("landing_files"))
-
-
-def _registers_small(landing: Landing) -> tuple[bool, bool]:
-    return landing.small("seller_register"), landing.small("product_register")
+    return bronze_rows(landing.rows, valid_files(landing.files), ts)
 
 
 def _registers(landing: Landing) -> tuple[DataFrame, DataFrame]:
@@ -77,9 +77,7 @@ def _registers(landing: Landing) -> tuple[DataFrame, DataFrame]:
 def _silver_attrs(landing: Landing, survivor: str = "first_file") -> DataFrame:
     sellers, products = _registers(landing)
     run_ts = replay_time(landing)
-    return silver_with_attributes(
-        _bronze(landing, run_ts), sellers, products, run_ts, survivor, registers_small=_registers_small(landing)
-    )
+    return silver_with_attributes(_bronze(landing, run_ts), sellers, products, run_ts, survivor)
 
 
 def _silver(landing: Landing) -> DataFrame:
@@ -175,7 +173,10 @@ def _seeded_store(spark: SparkSession, landing: Landing, label: str) -> Store:
 
 
 def _batch_rows(store: Store, batch_id: str) -> DataFrame:
+    """The lines a batch stored; none, with the same columns, when it had no new file."""
     bronze = store.read(st.BRONZE, merge_schema=True)
+    if bronze is None:
+        return store.spark.createDataFrame([], BRONZE_SCHEMA)
     return bronze.filter(F.col("_batch_id") == batch_id).select(*BRONZE_COLUMNS)
 
 
@@ -209,6 +210,8 @@ def restart_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     stages.stage_bronze_batch(store, new, landing.rows, run_ts, stopped)
     stages.run_bronze(store, landing.files, landing.rows, run_ts)
     bronze = store.bronze()
+    if bronze is None:
+        return spark.createDataFrame([], "_source_file string, rows bigint")
     return bronze.groupBy("_source_file").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
 
 
@@ -453,9 +456,15 @@ def clustered_fact_layout(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def end_to_end_run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Bronze, silver, gold and the monitor against the load ledger; the run's quality log."""
+    """Bronze, silver, gold and the monitor; the run's quality log.
+
+    The files that the load ledger names are loaded as a first batch, since
+    gold is built from all lines; the run itself then loads the new ones.
+    """
     landing = _landing(spark, sf_dir)
-    store = _seeded_store(spark, landing, "end-to-end")
+    store = Store(spark, scratch_path(spark, "end-to-end"))
+    earlier = landing.files.join(landing.ledger.select("file_name"), "file_name", "left_semi")
+    stages.run_bronze(store, earlier, landing.rows, replay_time_value(landing))
     summary = stages.run_all(
         store,
         landing.files,

@@ -8,8 +8,9 @@ nothing visible and the next run loads those files again under a new id.
 
 Gold tables of a run are written under their own run folder and become
 visible when a row naming the run is appended to ``gold_published``. A full
-refresh opens a new generation: readers only see the latest one, and earlier
-files are left in place rather than deleted.
+refresh opens a new generation of bronze, the ledger and the logs: readers only
+see the latest one, and earlier files are left in place rather than deleted.
+Silver and published gold stay until the next run replaces them.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import small_side
 from tidemark.sources.tables import append_table, overwrite_table, read_table_if_exists
 
 BRONZE = "bronze_sales_raw"
@@ -39,6 +39,9 @@ GOLD_PUBLISHED = "gold_published"
 BATCH_COMMITS = "batch_commits"
 GENERATIONS = "_generations"
 
+#: Tables that a full refresh leaves as they are, so that readers keep what was last published.
+LASTING = (SILVER_FACT, SILVER_SELLERS, SILVER_PRODUCTS, GOLD_PUBLISHED, INGESTION_METRICS, ROW_FUNNEL)
+
 LEDGER_SCHEMA = (
     "filename string, seller_id int, ref_year int, ref_month int, "
     "row_count bigint, processed_at timestamp, batch_id string"
@@ -69,10 +72,10 @@ class Store:
         return self._generation
 
     def path(self, table: str) -> str:
-        return f"{self.root}/g{self.generation()}/{table}"
+        return f"{self.root}/{table}" if table in LASTING else f"{self.root}/g{self.generation()}/{table}"
 
     def gold_path(self, run_id: str, table: str) -> str:
-        return f"{self.root}/g{self.generation()}/gold/run={run_id}/{table}"
+        return f"{self.root}/gold/run={run_id}/{table}"
 
     # ------------------------------------------------------------ plain tables
 
@@ -113,7 +116,7 @@ class Store:
         batches = self.committed_batches()
         if rows is None or batches is None:
             return None
-        return rows.join(small_side(batches), "_batch_id", "left_semi").drop("_batch_id")
+        return rows.join(batches, "_batch_id", "left_semi").drop("_batch_id")
 
     def ledger(self) -> DataFrame | None:
         """Files recorded as loaded: seeded records plus those of committed batches."""
@@ -124,7 +127,7 @@ class Store:
         seeded = rows.filter(F.col("batch_id").isNull())
         if batches is None:
             return seeded
-        mine = rows.join(small_side(batches.withColumnRenamed("_batch_id", "batch_id")), "batch_id", "left_semi")
+        mine = rows.join(batches.withColumnRenamed("_batch_id", "batch_id"), "batch_id", "left_semi")
         return seeded.unionByName(mine)
 
     def seed_ledger(self, load_ledger: DataFrame) -> None:
@@ -156,14 +159,18 @@ class Store:
     # ------------------------------------------------------------ gold publication
 
     def publish_gold(self, run_id: str, published_at: datetime) -> None:
-        row = self.spark.createDataFrame([(run_id, published_at)], "run_id string, published_at timestamp")
+        """Make a gold run the one that readers get, whatever its run time."""
+        published = self.read(GOLD_PUBLISHED)
+        number = 0 if published is None else published.agg(F.max("number")).first()[0]
+        schema = "run_id string, published_at timestamp, number long"
+        row = self.spark.createDataFrame([(run_id, published_at, number + 1)], schema)
         self.append(GOLD_PUBLISHED, row)
 
     def published_run(self) -> str | None:
         published = self.read(GOLD_PUBLISHED)
         if published is None:
             return None
-        row = published.orderBy(F.desc("published_at"), F.desc("run_id")).first()
+        row = published.orderBy(F.desc("number")).first()
         return None if row is None else row["run_id"]
 
     def gold(self, table: str, run_id: str | None = None) -> DataFrame | None:
@@ -176,7 +183,7 @@ class Store:
     # ------------------------------------------------------------ reset
 
     def new_generation(self, started_at: datetime) -> int:
-        """Start an empty generation; readers stop seeing every earlier table."""
+        """Start an empty generation; readers stop seeing earlier bronze lines, ledger rows and logs."""
         nxt = self.generation() + 1
         row = self.spark.createDataFrame([(nxt, started_at)], "generation int, started_at timestamp")
         append_table(row, f"{self.root}/{GENERATIONS}")

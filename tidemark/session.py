@@ -41,12 +41,15 @@ def shared_folder(spark: SparkSession) -> str:
 
     Every executor can reach this folder, so jobs use it to cut lineage and to
     store intermediate tables. A machine-local folder is created only when the
-    session has none, as in local runs and tests.
+    session has none and runs in one process; on a cluster that is an error,
+    because each executor would write to a disk of its own.
     """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir()
     if not folder:
         configured = sc.getConf().get("spark.checkpoint.dir")
+        if not configured and not (sc.master == "local" or sc.master.startswith("local[")):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tidemark-ckpt-"))
         folder = sc.getCheckpointDir()
     return folder

@@ -10,14 +10,11 @@ log. ``sources.csv_folder`` builds the same shapes from a folder of real CSVs.
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tidemark.operators.joins import fits_broadcast
 
 LANDING_TABLES = (
     "landing_files",
@@ -35,34 +32,18 @@ class Landing:
 
     spark: SparkSession
     folder: str
-    _small: dict = field(default_factory=dict, compare=False, repr=False)
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
 
-    def small(self, name: str) -> bool:
-        """Whether a table is small enough to broadcast, and so is anything filtered or grouped from it.
-
-        Counted once per Landing on the raw table (at most the bound plus one row is read).
-        """
-        if name not in self._small:
-            self._small[name] = fits_broadcast(self.table(name))
-        return self._small[name]
-
     @property
     def files(self) -> DataFrame:
         return self.table("landing_files")
 
     @property
     def rows(self) -> DataFrame:
-        """The sale lines, spread when the scan is too small to use every core.
-
-        The same DataFrame is returned on every access, so plans that read the
-        lines twice (typed lines and silver, say) share one scan and exchange.
-        """
-        if "rows" not in self._small:
-            self._small["rows"] = spread(self.table("sale_rows"), ("file_name", "order_id"))
-        return self._small["rows"]
+        """Every line of every sales file."""
+        return self.table("sale_rows")
 
     @property
     def seller_register(self) -> DataFrame:
@@ -81,28 +62,6 @@ class Landing:
         return self.table("stage_runs")
 
 
-def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Hash-repartition a scan that yields fewer partitions than the cluster can run at once.
-
-    A small input stored as one file is read by one task; spreading it lets
-    typing, row rules and partial aggregation use every core. The line count
-    is observed right after the exchange: filters are not pushed below an
-    observation, so they stay on the spread side instead of running in the
-    single scan task. A large input already has at least that many splits and
-    is returned unchanged, with no shuffle, as is any input on a session that
-    exposes no split count (Spark Connect).
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if splits >= target:
-        return df
-    observed = f"spread_lines_{uuid.uuid4().hex[:8]}"
-    return df.repartition(target, *keys).observe(observed, F.count(F.lit(1)).alias("lines"))
-
-
 def read_table(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
     """Scan a stored Parquet table; merge_schema reads a table widened by appends."""
     reader = spark.read
