@@ -61,8 +61,9 @@ CONTAINED = {"BSD-2-Clause": "BSD-3-Clause"}
 #: Every sentence holds one of these, in any case; texts without them aren't cut up.
 MARKS = ("licens", "permission", "redistribut", "warranty")
 
-#: The words that begin the sentences. A sentence can follow others on its line, whose ends may lack a full stop.
-_END = r"(?<=[.:;!?])\s+|\n\s*\n"
+#: Sentences end at a full stop, which "v." isn't, at a blank line, or at the colon before a list of conditions.
+_END = r"(?<=[.!?])(?<! v\.)\s+|(?<=(?:conditions|met):)\s+|\n\s*\n"
+#: A licence line can also follow a line that lacks a full stop.
 _LINE = r"\n"
 
 
