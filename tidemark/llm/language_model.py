@@ -30,7 +30,7 @@ from tidemark.session import scratch_path
 #: Tokens in a batch, at least, but for the last of each task.
 BATCH_TOKENS = 2_000_000
 #: Bytes of text for each range of hashes.
-RANGE_BYTES = 32_000_000
+RANGE_BYTES = 16_000_000
 #: Weights are learned for contexts seen 0, 1, 2-3, 4-7, ... times in training.
 CONTEXTS = 40
 #: Estimates are put into bins of half a power of two while the weights are learned.
@@ -261,8 +261,8 @@ def score_texts(docs: DataFrame, is_training: Column, text: str = "text", keep:
     kinds = {f.name: f.dataType.simpleString() for f in docs.schema}
     size = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
     ranges = 1 << (size // RANGE_BYTES).bit_length()
-    # Wide enough that about one bigram in a million shares its hash with another.
-    bits = min(64, max(40, size.bit_length() + 20))
+    # Wide enough that about one bigram in a million shares its hash with another; a text has fewer than one for every four bytes.
+    bits = min(64, max(40, (size // 4).bit_length() + 20))
     kept = [f"`{c}` {kinds[c]}" for c in keep]
     gathered, answered = scratch_path(spark, "tokens"), scratch_path(spark, "totals")
     own = "_train boolean, _batch long, _place int, _order int, _range int, _tokens binary, _grams binary, _counts binary"
