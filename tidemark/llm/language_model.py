@@ -67,6 +67,11 @@ def _pairs(words: np.ndarray, stream: np.ndarray, bits: int) -> tuple[np.ndarray
     return np.unique(both, return_inverse=True)
 
 
+def _frequent_first(counts: np.ndarray) -> np.ndarray:
+    """The places of a batch's words from the most frequent to the rarest; streams number words so, as small numbers pack well."""
+    return np.argsort(-counts.astype(np.int64), kind="stable")
+
+
 def _gather(text: str, keep: list[str], ranges: int, bits: int):
     """A function for mapInArrow: a row for each document, and one for each batch and range with its n-grams."""
     names = [*keep, "_train", "_batch", "_place", "_order", "_range", "_tokens", "_grams", "_counts"]
@@ -82,7 +87,9 @@ def _gather(text: str, keep: list[str], ranges: int, bits: int):
         train = np.repeat(part.column("_train").to_numpy(), sizes).astype(bool)
         words, numbers = np.unique(stream, return_inverse=True)
         ends = np.cumsum(sizes)
-        tokens = [_pack(numbers[a:b].astype(np.uint32)) for a, b in zip(ends - sizes, ends)]
+        rank = np.empty(len(words), np.uint32)
+        rank[_frequent_first(np.bincount(numbers[train], minlength=len(words)))] = np.arange(len(words))
+        tokens = [_pack(rank[numbers[a:b]]) for a, b in zip(ends - sizes, ends)]
         size = part.num_rows
         yield rows(part, part.schema, size, _batch=[number] * size, _place=range(size), _order=[0] * size, _tokens=tokens)
         pairs, which = _pairs(words, numbers, bits)
@@ -128,8 +135,9 @@ def _add_up(asked: pa.Table) -> pa.Table:
             "_batch": asked.column("_batch"),
             "_order": asked.column("_order"),
             "_range": asked.column("_range"),
-            # Bigrams are put together again from the words' hashes, so only these are sent back.
+            # Bigrams are put together again from the words' hashes, so only these and their counts are sent back.
             "_grams": asked.column("_grams") if order == 1 else pa.nulls(n, pa.binary()),
+            "_counts": asked.column("_counts") if order == 1 else pa.nulls(n, pa.binary()),
             "_totals": pa.array(answers, pa.binary()),
             "_sum": pa.array([int(totals.sum()) * k for k in once], pa.int64()),
             "_distinct": pa.array([int((totals > 0).sum()) * k for k in once], pa.int64()),
@@ -146,15 +154,16 @@ def _count_tokens(keep: list[str], bits: int):
         totals = answers.column("_totals").to_pylist()
         words = np.concatenate([_unpack_sorted(x) for x in answers.column("_grams").to_pylist() if x is not None])
         of_word, of_pair = (np.concatenate([_unpack(x, np.int64) for x, o in zip(totals, order) if o == k]) for k in (1, 2))
+        counts = np.concatenate([_unpack(x, np.uint32) for x in answers.column("_counts").to_pylist() if x is not None])
         docs = docs.sort_by("_place")
         streams = [_unpack(x, np.uint32) for x in docs.column("_tokens").to_pylist()]
         ends = np.cumsum([len(s) for s in streams])
-        stream = np.concatenate(streams)
+        stream = _frequent_first(counts)[np.concatenate(streams)]
         token, pair = of_word[stream], of_pair[_pairs(words, stream, bits)[1]]
         cuts = [(end - len(s), end) for s, end in zip(streams, ends)]
         columns = {c: docs.column(c) for c in [*keep, "_train"]}
-        counts = {n: pa.array([_pack(x[a:b]) for a, b in cuts], pa.binary()) for n, x in (("_of_token", token), ("_of_pair", pair))}
-        return pa.table(columns | counts)
+        found = {n: pa.array([_pack(x[a:b]) for a, b in cuts], pa.binary()) for n, x in (("_of_token", token), ("_of_pair", pair))}
+        return pa.table(columns | found)
 
     return run
 
@@ -272,14 +281,14 @@ def score_texts(docs: DataFrame, is_training: Column, text: str = "text", keep:
     stored = spark.read.schema(", ".join([*kept, own, "documents boolean"])).parquet(gathered)
 
     asked = stored.filter(~F.col("documents")).select("_batch", "_order", "_range", "_grams", "_counts")
-    answer = "_batch long, _order int, _range int, _grams binary, _totals binary, _sum long, _distinct long"
+    answer = "_batch long, _order int, _range int, _grams binary, _counts binary, _totals binary, _sum long, _distinct long"
     asked.groupBy("_order", "_range").applyInArrow(_add_up, answer).write.parquet(answered)
     answers = spark.read.schema(answer).parquet(answered)
     totals = answers.filter("_order = 1").agg(F.sum("_sum"), F.sum("_distinct")).first()
     total, distinct = (x or 0 for x in totals)
 
     texts = stored.filter("documents").select(*keep, "_train", "_batch", "_place", "_tokens").groupBy("_batch")
-    with_answers = texts.cogroup(answers.select("_batch", "_order", "_range", "_grams", "_totals").groupBy("_batch"))
+    with_answers = texts.cogroup(answers.select("_batch", "_order", "_range", "_grams", "_counts", "_totals").groupBy("_batch"))
     own, path = "_train boolean, _of_token binary, _of_pair binary", scratch_path(spark, "counts")
     with_answers.applyInArrow(_count_tokens(keep, bits), ", ".join([*kept, own])).write.parquet(path)
     counted = spark.read.schema(", ".join([*kept, own])).parquet(path)
