@@ -42,17 +42,18 @@ def main(argv: list[str] | None = None) -> int:
     landing = None
     if args.landing:
         landing = CsvLanding(spark, args.landing) if args.csv else Landing(spark, args.landing)
+        rows = landing.rows_of if args.csv else landing.rows
     try:
         if args.command == "run":
             summary = stages.run_all(
-                store, landing.files, landing.rows, landing.seller_register, landing.product_register
+                store, landing.files, rows, landing.seller_register, landing.product_register
             )
             print(f"published gold run {summary.run_id}")
         elif args.command == "bronze":
-            result = stages.run_bronze(store, landing.files, landing.rows)
+            result = stages.run_bronze(store, landing.files, rows)
             print(f"loaded {result.files_loaded} files, rejected {result.files_rejected}")
         elif args.command == "refresh":
-            result = stages.full_refresh(store, landing.files, landing.rows)
+            result = stages.full_refresh(store, landing.files, rows)
             print(f"reloaded {result.files_loaded} files")
         elif args.command == "silver":
             stages.run_silver(store, landing.seller_register, landing.product_register)

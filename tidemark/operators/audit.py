@@ -264,3 +264,39 @@ def quarantine_rule_counts(bronze: DataFrame) -> DataFrame:
     typed = type_sales_rows(bronze)
     broken = typed.filter(~passes_rules()).select("ref_year", "ref_month", F.explode(failed_rules()).alias("rule"))
     return broken.groupBy("ref_year", "ref_month", "rule").agg(_count().cast("bigint").alias("lines"))
+
+
+def missing_seller_files(classified: DataFrame) -> DataFrame:
+    """Months without a valid file between each seller's first and last one, with the files rejected for them."""
+    month = period_index("ref_year", "ref_month")
+    named = classified.filter(F.col("seller_id").isNotNull()).select("seller_id", month.alias("month"), "outcome")
+    valid = F.col("outcome") == OUTCOME_VALID
+    months = named.groupBy("seller_id", "month").agg(F.count_if(valid).alias("valid"), F.count_if(~valid).alias("rejected_files"))
+    spans = named.filter(valid).groupBy("seller_id").agg(F.sequence(F.min("month"), F.max("month")).alias("months"))
+    expected = spans.select("seller_id", F.explode("months").alias("month"))
+    missing = expected.join(months, ["seller_id", "month"], "left").filter(F.coalesce("valid", F.lit(0)) == 0)
+    return missing.select(
+        "seller_id",
+        F.floor(F.col("month") / 12).cast("int").alias("ref_year"),
+        (F.col("month") % 12 + 1).cast("int").alias("ref_month"),
+        F.coalesce("rejected_files", F.lit(0)).alias("rejected_files"),
+    )
+
+
+def period_restatement(before: DataFrame, after: DataFrame, new_files: DataFrame) -> DataFrame:
+    """Revenue per file period in two states of the completed sales, its change, and the period's new files."""
+    period = ["ref_year", "ref_month"]
+
+    def revenue(sales: DataFrame, name: str) -> DataFrame:
+        return sales.groupBy(*period).agg(F.round(F.sum("amount"), 2).alias(name))
+
+    both = revenue(before, "revenue_before").join(revenue(after, "revenue_after"), period, "full")
+    arrived = new_files.groupBy(*period).agg(_count().alias("new_files"))
+    change = F.coalesce("revenue_after", F.lit(0)) - F.coalesce("revenue_before", F.lit(0))
+    return both.join(arrived, period, "left").select(
+        *period,
+        F.col("revenue_before").cast("double").alias("revenue_before"),
+        F.col("revenue_after").cast("double").alias("revenue_after"),
+        change.cast("double").alias("revenue_change"),
+        F.coalesce("new_files", F.lit(0)).cast("bigint").alias("new_files"),
+    )

@@ -189,29 +189,33 @@ def _one_row_per_id(df: DataFrame, key: str, attrs: tuple[str, ...]) -> DataFram
 def clean_seller_register(register: DataFrame) -> DataFrame:
     """Integer ids, title-cased names, upper-cased states; one row per id.
 
-    created_on is an optional extra column, NULL when the register lacks it.
+    created_on is optional, NULL when the register lacks it. Further columns
+    are kept as they are.
     """
     cleaned = register.select(
         strict_int("seller_id").alias("seller_id"),
         title_words("seller_name").alias("seller_name"),
         tidy_code("state").alias("state"),
         _raw(register, "created_on").alias("created_on"),
+        *register.drop("seller_id", "seller_name", "state", "created_on").columns,
     ).filter(F.col("seller_id").isNotNull())
-    return _one_row_per_id(cleaned, "seller_id", ("seller_name", "state", "created_on"))
+    return _one_row_per_id(cleaned, "seller_id", tuple(cleaned.columns[1:]))
 
 
 def clean_product_register(register: DataFrame) -> DataFrame:
     """Integer ids, title-cased names and categories; one row per id.
 
-    unit is an optional extra column, NULL when the register lacks it.
+    unit is optional, NULL when the register lacks it. Further columns are
+    kept as they are.
     """
     cleaned = register.select(
         strict_int("product_id").alias("product_id"),
         title_words("product_name").alias("product_name"),
         title_words("category").alias("category"),
         _raw(register, "unit").alias("unit"),
+        *register.drop("product_id", "product_name", "category", "unit").columns,
     ).filter(F.col("product_id").isNotNull())
-    return _one_row_per_id(cleaned, "product_id", ("product_name", "category", "unit"))
+    return _one_row_per_id(cleaned, "product_id", tuple(cleaned.columns[1:]))
 
 
 def attach_registers(sales: DataFrame, sellers: DataFrame, products: DataFrame) -> DataFrame:

@@ -506,3 +506,16 @@ def seller_cohort_retention(fact: DataFrame) -> DataFrame:
         percent("active_sellers", "cohort_sellers").alias("retention_pct"),
     )
 
+
+
+def products_bought_together(completed: DataFrame) -> DataFrame:
+    """Pairs of products in the same order of a seller, with the orders of each and the lift of the pair over chance."""
+    order = ["seller_id", "order_id"]
+    items = completed.select(*order, "product_id").distinct()
+    totals = items.groupBy("product_id").agg(_count().alias("orders"))
+    n_orders = completed.select(*order).distinct().agg(_count()).scalar()
+    first, second = items.withColumnRenamed("product_id", "product_a"), items.withColumnRenamed("product_id", "product_b")
+    pairs = first.join(second, order).filter("product_a < product_b").groupBy("product_a", "product_b").agg(_count().alias("orders_together"))
+    pairs = pairs.join(totals.toDF("product_a", "orders_a"), "product_a").join(totals.toDF("product_b", "orders_b"), "product_b")
+    lift = F.col("orders_together").cast("double") * n_orders / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))

@@ -33,7 +33,7 @@ from tidemark.operators.ingest import bronze_rows, ledger_rows, line_counts, rej
 from tidemark.plans import stages
 from tidemark.plans import store as st
 from tidemark.plans.store import Store, new_batch_id
-from tidemark.schemas import LINEAGE_COLUMNS, SALE_VALUE_COLUMNS, SILVER_COLUMNS
+from tidemark.schemas import LINEAGE_COLUMNS, OUTCOME_VALID, SALE_VALUE_COLUMNS, SILVER_COLUMNS
 from tidemark.session import scratch_path
 from tidemark.sources.landing import (
     classified_landing,
@@ -42,6 +42,7 @@ from tidemark.sources.landing import (
     rejected_files,
     valid_files,
 )
+from tidemark.sources.csv_folder import CsvFiles
 from tidemark.sources.tables import Landing
 
 BRONZE_COLUMNS = (*SALE_VALUE_COLUMNS, *LINEAGE_COLUMNS)
@@ -163,6 +164,47 @@ def stage_run_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audit.stage_run_health(_landing(spark, sf_dir).stage_runs)
 
 
+def missing_seller_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Months between a seller's first and last delivery for which no valid file came."""
+    return audit.missing_seller_files(classified_landing(_landing(spark, sf_dir).files))
+
+
+# ------------------------------------------------------------------ real CSV files
+
+
+def _csv_files(spark: SparkSession, sf_dir: str) -> CsvFiles:
+    return CsvFiles(spark.read.parquet(f"{sf_dir.rstrip('/')}/csv_files.parquet"))
+
+
+def csv_landing_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load every valid CSV file of a folder into bronze, log the others and record what was loaded; the rows stored."""
+    landing = _csv_files(spark, sf_dir)
+    root = scratch_path(spark, "csv-ingest")
+    # The files' bytes are read once for their headers, which every later step needs.
+    landing.files.write.parquet(f"{root}/manifest")
+    store = Store(spark, f"{root}/store")
+    result = stages.run_bronze(store, spark.read.parquet(f"{root}/manifest"), landing.rows_of)
+    return _batch_rows(store, result.batch_id)
+
+
+def csv_folder_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each sales file of a CSV folder: loaded with how many lines, or why it is rejected."""
+    landing = _csv_files(spark, sf_dir)
+    files = classified_landing(landing.files)
+    counts = landing.lines(landing.files).groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
+    row_count = F.when(F.col("outcome") == OUTCOME_VALID, F.coalesce("lines", F.lit(0)))
+    return files.join(counts, "file_name", "left").select("file_name", "outcome", row_count.cast("bigint").alias("row_count"))
+
+
+def csv_register_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Clean both register files of a CSV folder with all their columns and store them; the sellers."""
+    landing = _csv_files(spark, sf_dir)
+    store = Store(spark, scratch_path(spark, "csv-registers"))
+    store.overwrite(st.SILVER_SELLERS, clean_seller_register(landing.seller_register))
+    store.overwrite(st.SILVER_PRODUCTS, clean_product_register(landing.product_register))
+    return store.read(st.SILVER_SELLERS)
+
+
 # ------------------------------------------------------------------ bronze with a store
 
 
@@ -253,6 +295,26 @@ def dedup_max_discount(spark: SparkSession, sf_dir: str) -> DataFrame:
     return dedup_sales(filter_valid_sales(type_sales_rows(_bronze(_landing(spark, sf_dir)))), "max_discount")
 
 
+def _completed(landing: Landing, files: DataFrame) -> DataFrame:
+    """Completed sales of the given files alone, repeats collapsed."""
+    lines = type_sales_rows(bronze_rows(landing.rows, files, replay_time(landing)))
+    return reports.completed_sales(dedup_sales(filter_valid_sales(lines)))
+
+
+def period_restatement(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Completed revenue of each file period before and after the files that aren't in the ledger yet."""
+    landing = _landing(spark, sf_dir)
+    valid = valid_files(landing.files)
+    loaded = valid.join(landing.ledger, "file_name", "left_semi")
+    return audit.period_restatement(_completed(landing, loaded), _completed(landing, valid), select_new_files(valid, landing.ledger))
+
+
+def products_bought_together(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pairs of products in the same order, and how much more often than chance they meet."""
+    landing = _landing(spark, sf_dir)
+    return reports.products_bought_together(_completed(landing, valid_files(landing.files)))
+
+
 def duplicate_groups_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every repeated valid line with its copies, files and surviving file."""
     return duplicate_groups(filter_valid_sales(type_sales_rows(_bronze(_landing(spark, sf_dir)))))

@@ -1,5 +1,5 @@
 -- uses chain
-WITH spans AS (
+, spans AS (
   SELECT seller_id, min(12 * ref_year + ref_month) AS first_period, max(12 * ref_year + ref_month) AS last_period
   FROM gold GROUP BY seller_id
 )

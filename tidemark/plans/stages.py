@@ -7,6 +7,7 @@ the quality gate passes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
@@ -56,14 +57,20 @@ def plan_new_files(store: Store, landing_files: DataFrame, batch_id: str) -> Dat
     same files, even if the folder changes during the run.
     """
     valid = classified_landing(landing_files).filter(F.col("outcome") == OUTCOME_VALID)
-    new = select_new_files(valid, store.ledger()).select("file_name", "seller_id", "ref_year", "ref_month")
+    new = select_new_files(valid, store.ledger()).select(
+        "file_name", "landed_at", "header", "seller_id", "ref_year", "ref_month"
+    )
     path = f"{store.path('_batches')}/{batch_id}"
     new.write.mode("overwrite").parquet(path)
     return store.spark.read.parquet(path)
 
 
+#: The lines of a landing folder, or a function that reads those of the files given to it.
+SaleRows = DataFrame | Callable[[DataFrame], DataFrame]
+
+
 def stage_bronze_batch(
-    store: Store, new_files: DataFrame, sale_rows: DataFrame, run_ts: datetime, batch_id: str
+    store: Store, new_files: DataFrame, sale_rows: SaleRows, run_ts: datetime, batch_id: str
 ) -> None:
     """Write the lines of the batch's files, and their bad lines to quarantine, not yet committed.
 
@@ -71,7 +78,8 @@ def stage_bronze_batch(
     holds exactly the stored lines. Until the batch is committed, neither is
     visible to readers.
     """
-    rows = bronze_rows(sale_rows, new_files, run_ts)
+    lines = sale_rows(new_files) if callable(sale_rows) else sale_rows
+    rows = bronze_rows(lines, new_files, run_ts)
     store.append(st.BRONZE, rows.withColumn("_batch_id", F.lit(batch_id)), partition_by=("_batch_id",))
     stored = store.read(st.BRONZE, merge_schema=True)
     if stored is None:
@@ -99,7 +107,7 @@ def record_bronze_batch(store: Store, new_files: DataFrame, run_ts: datetime, ba
 def run_bronze(
     store: Store,
     landing_files: DataFrame,
-    sale_rows: DataFrame,
+    sale_rows: SaleRows,
     run_ts: datetime | None = None,
     batch_id: str | None = None,
 ) -> BronzeResult:
@@ -122,7 +130,7 @@ def run_bronze(
 
 
 def full_refresh(
-    store: Store, landing_files: DataFrame, sale_rows: DataFrame, run_ts: datetime | None = None
+    store: Store, landing_files: DataFrame, sale_rows: SaleRows, run_ts: datetime | None = None
 ) -> BronzeResult:
     """Opt-in reset: a new generation with empty bronze, ledger, logs and metrics, then a full reload."""
     run_ts = run_ts or utc_now()
@@ -306,7 +314,7 @@ class RunSummary:
 def run_all(
     store: Store,
     landing_files: DataFrame,
-    sale_rows: DataFrame,
+    sale_rows: SaleRows,
     seller_register: DataFrame,
     product_register: DataFrame,
     run_ts: datetime | None = None,

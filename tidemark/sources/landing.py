@@ -60,15 +60,15 @@ def missing_required(header: Column, required: tuple[str, ...] = REQUIRED_COLUMN
 def classify_files(files: DataFrame, required: tuple[str, ...] = REQUIRED_COLUMNS) -> DataFrame:
     """Add outcome: the first failing test, or 'valid'.
 
-    A bad name wins; a file with bytes but no readable header is a read
-    error; an empty file or a header lacking a required column misses
+    A bad name wins; a file without a readable header is a read error
+    unless it is known to be empty; an empty file or a header lacking a required column misses
     columns. Header-only files are valid.
     """
     parsed = parse_file_names(files)
     header = F.col("header")
     outcome = (
         F.when(F.col("seller_id").isNull(), F.lit(OUTCOME_BAD_NAME))
-        .when(header.isNull() & (F.col("byte_size") > 0), F.lit(OUTCOME_READ_ERROR))
+        .when(header.isNull() & ~F.col("byte_size").eqNullSafe(0), F.lit(OUTCOME_READ_ERROR))
         .when(header.isNull() | missing_required(header, required), F.lit(OUTCOME_MISSING_COLUMNS))
         .otherwise(F.lit(OUTCOME_VALID))
     )
