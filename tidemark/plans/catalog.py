@@ -216,10 +216,10 @@ def _seeded_store(spark: SparkSession, landing: Landing, label: str) -> Store:
 
 def _batch_rows(store: Store, batch_id: str) -> DataFrame:
     """The lines a batch stored; none, with the same columns, when it had no new file."""
-    bronze = store.read(st.BRONZE, merge_schema=True)
+    bronze = store.bronze_of([batch_id])
     if bronze is None:
         return store.spark.createDataFrame([], BRONZE_SCHEMA)
-    return bronze.filter(F.col("_batch_id") == batch_id).select(*BRONZE_COLUMNS)
+    return bronze.select(*BRONZE_COLUMNS)
 
 
 def bronze_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -60,7 +60,7 @@ def plan_new_files(store: Store, landing_files: DataFrame, batch_id: str) -> Dat
     new = select_new_files(valid, store.ledger()).select(
         "file_name", "landed_at", "header", "seller_id", "ref_year", "ref_month"
     )
-    path = f"{store.path('_batches')}/{batch_id}"
+    path = f"{store.path(st.BATCH_FILES)}/{batch_id}"
     new.write.mode("overwrite").parquet(path)
     return store.spark.read.parquet(path)
 
@@ -74,32 +74,27 @@ def stage_bronze_batch(
 ) -> None:
     """Write the lines of the batch's files, and their bad lines to quarantine, not yet committed.
 
-    The quarantine reads the batch back from its bronze partition, so it
+    The quarantine reads the batch back from its own bronze folder, so it
     holds exactly the stored lines. Until the batch is committed, neither is
     visible to readers.
     """
     lines = sale_rows(new_files) if callable(sale_rows) else sale_rows
     rows = bronze_rows(lines, new_files, run_ts)
     store.append(st.BRONZE, rows.withColumn("_batch_id", F.lit(batch_id)), partition_by=("_batch_id",))
-    stored = store.read(st.BRONZE, merge_schema=True)
+    stored = store.bronze_of([batch_id])
     if stored is None:
         return
-    batch = stored.filter(F.col("_batch_id") == batch_id).drop("_batch_id")
-    bad = quarantine_rows(batch, run_ts)
+    bad = quarantine_rows(stored, run_ts)
     store.append(st.QUARANTINE, bad.withColumn("_batch_id", F.lit(batch_id)), partition_by=("_batch_id",))
 
 
 def record_bronze_batch(store: Store, new_files: DataFrame, run_ts: datetime, batch_id: str) -> None:
     """Write the batch's ledger rows, counting the lines actually stored; visible once committed."""
-    stored = store.read(st.BRONZE, merge_schema=True)
+    stored = store.bronze_of([batch_id])
     if stored is None:
         counts = new_files.select("file_name", F.lit(0).cast("bigint").alias("row_count"))
     else:
-        counts = (
-            stored.filter(F.col("_batch_id") == batch_id)
-            .groupBy(F.col("_source_file").alias("file_name"))
-            .agg(F.count(F.lit(1)).alias("row_count"))
-        )
+        counts = stored.groupBy(F.col("_source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("row_count"))
     rows = ledger_rows(new_files, counts, run_ts).withColumn("batch_id", F.lit(batch_id))
     store.append(st.LEDGER, rows)
 
@@ -110,12 +105,15 @@ def run_bronze(
     sale_rows: SaleRows,
     run_ts: datetime | None = None,
     batch_id: str | None = None,
+    stream: str | None = None,
+    epoch: int | None = None,
 ) -> BronzeResult:
     """Log rejected files, load every new valid file once and record it in the ledger.
 
     Lines, quarantined lines, reject rows and ledger rows are written first
     and the commit row last: a run that stops anywhere before the commit
-    leaves nothing visible, and the next run loads those files again.
+    leaves nothing visible, and the next run loads those files again. The
+    commit also names the stream and epoch that the batch came from, if any.
     """
     run_ts = run_ts or utc_now()
     batch_id = batch_id or new_batch_id()
@@ -125,7 +123,7 @@ def run_bronze(
     new = plan_new_files(store, landing_files, batch_id)
     stage_bronze_batch(store, new, sale_rows, run_ts, batch_id)
     record_bronze_batch(store, new, run_ts, batch_id)
-    store.commit(batch_id, run_ts)
+    store.commit(batch_id, run_ts, stream, epoch)
     return BronzeResult(batch_id, new.count(), rejected.count())
 
 

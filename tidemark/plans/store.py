@@ -16,8 +16,10 @@ Silver and published gold stay until the next run replaces them.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +39,11 @@ INGESTION_METRICS = "pipeline_ingestion_metrics"
 ROW_FUNNEL = "pipeline_row_funnel"
 GOLD_PUBLISHED = "gold_published"
 BATCH_COMMITS = "batch_commits"
+BATCH_FILES = "_batches"
 GENERATIONS = "_generations"
 
+COMMIT_SCHEMA = "batch_id string, stream string, epoch long, committed_at timestamp"
+
 #: Tables that a full refresh leaves as they are, so that readers keep what was last published.
 LASTING = (SILVER_FACT, SILVER_SELLERS, SILVER_PRODUCTS, GOLD_PUBLISHED, INGESTION_METRICS, ROW_FUNNEL)
 
@@ -53,6 +58,11 @@ def new_batch_id() -> str:
     return uuid.uuid4().hex
 
 
+def _union(tables: Iterable[DataFrame | None]) -> DataFrame | None:
+    found = [t for t in tables if t is not None]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found) if found else None
+
+
 @dataclass
 class Store:
     """Tables of one deployment under a root folder every executor can reach."""
@@ -94,7 +104,7 @@ class Store:
         """Make every row written under batch_id visible; the single commit point of a batch."""
         row = self.spark.createDataFrame(
             [(batch_id, stream, epoch, committed_at)],
-            "batch_id string, stream string, epoch long, committed_at timestamp",
+            COMMIT_SCHEMA,
         )
         self.append(BATCH_COMMITS, row)
 
@@ -111,6 +121,15 @@ class Store:
             return False
         return commits.filter((F.col("stream") == stream) & (F.col("epoch") == epoch)).limit(1).count() > 0
 
+    def bronze_of(self, batch_ids: list[str]) -> DataFrame | None:
+        """The lines that these batches stored, committed or not; other batches' files aren't opened."""
+        found = (read_table_if_exists(self.spark, f"{self.path(BRONZE)}/_batch_id={b}") for b in batch_ids)
+        return _union(found)
+
+    def files_of(self, batch_ids: list[str]) -> DataFrame | None:
+        """The files that these batches loaded, with their arrival times."""
+        return _union(read_table_if_exists(self.spark, f"{self.path(BATCH_FILES)}/{b}") for b in batch_ids)
+
     def _committed(self, table: str, merge_schema: bool = False) -> DataFrame | None:
         rows = self.read(table, merge_schema=merge_schema)
         batches = self.committed_batches()
