@@ -8,8 +8,9 @@ runs are repeated until a pair at the threshold is missed with less than the
 accepted probability. Candidates are then checked exactly on their shingle sets.
 
 Equal texts are one text throughout. From a bucket come the links of a maximum
-spanning forest, not all pairs: they hold together whatever its similar texts
-form, and a group of k copies gives k - 1 links.
+spanning forest and those to its most central text, not all pairs: they hold
+together what its similar texts form, and a group of k copies gives fewer than
+2 k links.
 """
 
 from __future__ import annotations
@@ -29,11 +30,13 @@ from tidemark.session import scratch_path
 
 SHINGLE = 5
 THRESHOLD = 0.8
-#: Probability that a pair at the threshold shares a bucket in some run.
+#: Probability that a pair at the threshold shares a bucket in some run. Where a bucket is split by k samples, a pair of
+#: similarity s stays together in a run with probability s ** (k + 1) only.
 RECALL = 0.99999
 #: Texts that are compared by brute force, at most.
 BUCKET = 500
-#: Samples that a bucket can be split by. What is still too large after them is dealt to random parts, other ones in each run.
+#: Samples that a bucket can be split by. What is still too large after them is dealt to random parts, other ones in each
+#: run; the bucket's most central text is in every part, so copies that resemble only their common origin still meet it.
 DEPTH = 4
 SIGNATURE = 64
 #: Signatures may understate a similarity by so much before a candidate is dropped unchecked: five standard errors.
@@ -72,23 +75,44 @@ def _shingle_sets(part: pa.RecordBatch, found: np.ndarray, bounds: np.ndarray) -
 
 
 def _forest(bucket: pa.Table) -> pa.Table:
-    """The links of a maximum spanning forest over the texts of a bucket, by the share of their signatures that agrees."""
+    """The links of a maximum spanning forest over the texts of a bucket, by the share of their signatures that agrees.
+
+    Signatures estimate, so the link chosen for a text may prove too weak. Each
+    text is therefore also linked to the most central one, which resembles most.
+    """
     bucket = bucket.sort_by("node")
     nodes = bucket.column("node").to_pylist()
     signatures = np.frombuffer(b"".join(bucket.column("signature").to_pylist()), np.uint32).reshape(len(nodes), -1)
     best, nearest = np.full(len(nodes), -1.0), np.zeros(len(nodes), np.int64)
     left = np.arange(1, len(nodes))
-    last, links = 0, []
+    to_all = np.zeros(len(nodes))
+    last, links = 0, set()
     while left.size:
         agree = (signatures[left] == signatures[last]).mean(axis=1)
+        to_all[left] += agree
+        to_all[last] += agree.sum()
         closer = agree > best[left]
         best[left[closer]], nearest[left[closer]] = agree[closer], last
         at = int(np.argmax(best[left]))
         last = int(left[at])
         left = np.delete(left, at)
         if best[last] >= THRESHOLD - SLACK:
-            links.append((nodes[nearest[last]], nodes[last]))
-    return pa.table({"a": pa.array([min(x) for x in links], pa.string()), "b": pa.array([max(x) for x in links], pa.string())})
+            links.add(tuple(sorted((int(nearest[last]), last))))
+    centre = int(np.argmax(to_all))
+    agree = (signatures == signatures[centre]).mean(axis=1)
+    links |= {tuple(sorted((centre, int(x)))) for x in np.flatnonzero(agree >= THRESHOLD - SLACK) if x != centre}
+    return pa.table({"a": pa.array([nodes[a] for a, _ in links], pa.string()), "b": pa.array([nodes[b] for _, b in links], pa.string())})
+
+
+def _centres(dense: DataFrame, signed: DataFrame) -> DataFrame:
+    """Each bucket's ``centre``: the text whose signature has most of the values that are commonest in the bucket."""
+    values = [F.substring("signature", 4 * k + 1, 4) for k in range(SIGNATURE)]
+    rows = dense.select("bucket", "node").join(signed, "node")
+    counted = rows.select("bucket", F.posexplode(F.array(*values)).alias("place", "value")).groupBy("bucket", "place", "value").count()
+    common = counted.groupBy("bucket", "place").agg(F.max(F.struct("count", "value"))["value"].alias("value"))
+    common = common.groupBy("bucket").agg(F.map_from_entries(F.collect_list(F.struct("place", "value"))).alias("common"))
+    agree = sum((value == F.col("common")[k]).cast("int") for k, value in enumerate(values))
+    return rows.join(common, "bucket").groupBy("bucket").agg(F.max(F.struct(agree.alias("agree"), "node"))["node"].alias("centre"))
 
 
 def _buckets(signed: DataFrame, runs: int) -> DataFrame:
@@ -113,8 +137,13 @@ def _buckets(signed: DataFrame, runs: int) -> DataFrame:
             return done
         if level < DEPTH:
             entries = large.drop("size").withColumn("bucket", F.xxhash64("bucket", f"s{level}"))
-    parts = F.pmod(F.xxhash64("node", "run"), F.ceil(F.col("size") / BUCKET))
-    return done.union(large.select(F.xxhash64("bucket", parts).alias("bucket"), "node"))
+    n_parts = F.ceil(F.col("size") / BUCKET)
+    parts = large.select("bucket", F.pmod(F.xxhash64("node", "run"), n_parts).alias("part"), "node")
+    sizes = large.groupBy("bucket").agg(F.max("size").alias("size"))
+    centres = _centres(large, signed).join(sizes, "bucket")
+    everywhere = centres.select("bucket", F.explode(F.sequence(F.lit(0).cast("long"), n_parts - 1)).alias("part"), F.col("centre").alias("node"))
+    dealt = parts.unionByName(everywhere).distinct()
+    return done.union(dealt.select(F.xxhash64("bucket", "part").alias("bucket"), "node"))
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
