@@ -1,16 +1,16 @@
 """Near-duplicate texts by a chosen-path similarity join on word shingles.
 
 Texts that share most shingles also agree on most samples of them. Each run
-puts texts into buckets by one sampled shingle; buckets that are too large are
-split by a further sample, and again, which parts texts that share only some
-passage. Small buckets are compared by brute force on min-hash signatures. The
-runs are repeated until a pair at the threshold is missed with less than the
-accepted probability. Candidates are then checked exactly on their shingle sets.
-
-Equal texts are one text throughout. From a bucket come the links of a maximum
-spanning forest and those to its most central text, not all pairs: they hold
-together what its similar texts form, and a group of k copies gives fewer than
-2 k links.
+puts texts into buckets by one sampled shingle, and all texts of a bucket are
+compared: by min-hash signatures first, then exactly on their shingle sets.
+Large buckets are compared part by part, so that no task holds many texts. Very
+large ones are first split by further samples, which parts texts that share
+only some passage. The runs are repeated until a pair at the threshold is missed
+with less than the accepted probability.
+
+Equal texts are one text throughout. A pair is checked where it first meets.
+There its link is counted, and the links found together are passed on as a
+spanning forest, so a large group of copies gives few rows.
 """
 
 from __future__ import annotations
@@ -30,14 +30,14 @@ from tidemark.session import scratch_path
 
 SHINGLE = 5
 THRESHOLD = 0.8
-#: Probability that a pair at the threshold shares a bucket in some run. Where a bucket is split by k samples, a pair of
-#: similarity s stays together in a run with probability s ** (k + 1) only.
+#: Probability that a pair at the threshold shares a bucket in some run.
 RECALL = 0.99999
-#: Texts that are compared by brute force, at most.
+#: Texts in a part of a bucket. Two parts are compared at a time.
 BUCKET = 500
-#: Samples that a bucket can be split by. What is still too large after them is dealt to random parts, other ones in each
-#: run; the bucket's most central text is in every part, so copies that resemble only their common origin still meet it.
-DEPTH = 4
+#: Parts of a bucket that isn't split by further samples.
+PARTS = 8
+#: Samples that a bucket can be made by. What they leave together is compared whole, however large.
+DEPTH = 3
 SIGNATURE = 64
 #: Signatures may understate a similarity by so much before a candidate is dropped unchecked: five standard errors.
 SLACK = 0.25
@@ -74,113 +74,159 @@ def _shingle_sets(part: pa.RecordBatch, found: np.ndarray, bounds: np.ndarray) -
     return pa.RecordBatch.from_arrays([part.column("_key"), pa.array(sets, pa.binary())], ["node", "shingles"])
 
 
-def _forest(bucket: pa.Table) -> pa.Table:
-    """The links of a maximum spanning forest over the texts of a bucket, by the share of their signatures that agrees.
-
-    Signatures estimate, so the link chosen for a text may prove too weak. Each
-    text is therefore also linked to the most central one, which resembles most.
+def _forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's parent and root in a spanning forest of a matrix of links; roots are their own parents."""
+    parent, root = np.arange(len(linked)), np.arange(len(linked))
+    left = np.ones(len(linked), bool)
+    for start in range(len(linked)):
+        if not left[start]:
+            continue
+        left[start] = False
+        reached = [start]
+        while reached:
+            at = reached.pop()
+            new = np.flatnonzero(linked[at] & left)
+            left[new] = False
+            parent[new], root[new] = at, start
+            reached.extend(new.tolist())
+    return parent, root
+
+
+def _first_met(texts: pa.Table) -> np.ndarray:
+    """Which pairs of a block's texts are to be compared in it: those that shared no bucket in an earlier run.
+
+    In a block of two parts these are the pairs across them, as each part is a block of its own too.
     """
-    bucket = bucket.sort_by("node")
-    nodes = bucket.column("node").to_pylist()
-    signatures = np.frombuffer(b"".join(bucket.column("signature").to_pylist()), np.uint32).reshape(len(nodes), -1)
-    best, nearest = np.full(len(nodes), -1.0), np.zeros(len(nodes), np.int64)
-    left = np.arange(1, len(nodes))
-    to_all = np.zeros(len(nodes))
-    last, links = 0, set()
-    while left.size:
-        agree = (signatures[left] == signatures[last]).mean(axis=1)
-        to_all[left] += agree
-        to_all[last] += agree.sum()
-        closer = agree > best[left]
-        best[left[closer]], nearest[left[closer]] = agree[closer], last
-        at = int(np.argmax(best[left]))
-        last = int(left[at])
-        left = np.delete(left, at)
-        if best[last] >= THRESHOLD - SLACK:
-            links.add(tuple(sorted((int(nearest[last]), last))))
-    centre = int(np.argmax(to_all))
-    agree = (signatures == signatures[centre]).mean(axis=1)
-    links |= {tuple(sorted((centre, int(x)))) for x in np.flatnonzero(agree >= THRESHOLD - SLACK) if x != centre}
-    return pa.table({"a": pa.array([nodes[a] for a, _ in links], pa.string()), "b": pa.array([nodes[b] for _, b in links], pa.string())})
-
-
-def _centres(dense: DataFrame, signed: DataFrame) -> DataFrame:
-    """Each bucket's ``centre``: the text whose signature has most of the values that are commonest in the bucket."""
-    values = [F.substring("signature", 4 * k + 1, 4) for k in range(SIGNATURE)]
-    rows = dense.select("bucket", "node").join(signed, "node")
-    counted = rows.select("bucket", F.posexplode(F.array(*values)).alias("place", "value")).groupBy("bucket", "place", "value").count()
-    common = counted.groupBy("bucket", "place").agg(F.max(F.struct("count", "value"))["value"].alias("value"))
-    common = common.groupBy("bucket").agg(F.map_from_entries(F.collect_list(F.struct("place", "value"))).alias("common"))
-    agree = sum((value == F.col("common")[k]).cast("int") for k, value in enumerate(values))
-    return rows.join(common, "bucket").groupBy("bucket").agg(F.max(F.struct(agree.alias("agree"), "node"))["node"].alias("centre"))
-
-
-def _buckets(signed: DataFrame, runs: int) -> DataFrame:
-    """(bucket, node) of every bucket that holds two texts or more, none above BUCKET by much."""
+    part = texts.column("part").to_numpy()
+    met = texts.column("met").combine_chunks().flatten().to_numpy().reshape(len(part), -1)
+    pairs = part[:, None] != part if texts.column("crossed")[0].as_py() else ~np.eye(len(part), dtype=bool)
+    for earlier in met[:, : texts.column("run")[0].as_py()].T:
+        pairs &= (earlier[:, None] != earlier) | (earlier == 0)
+    return pairs
+
+
+def _candidates(texts: pa.Table) -> pa.Table:
+    """A block's texts that may be similar to another one, in groups that hold all such pairs."""
+    signatures = np.frombuffer(b"".join(texts.column("signature").to_pylist()), np.uint32).reshape(len(texts), -1)
+    agree = np.zeros((len(texts), len(texts)), np.uint8)
+    for values in signatures.T:
+        agree += values[:, None] == values
+    close = agree >= (THRESHOLD - SLACK) * SIGNATURE
+    close &= _first_met(texts)
+    root = _forest(close)[1]
+    texts = texts.drop_columns(["signature"]).append_column("part_of", pa.array(root, pa.int64()))
+    return texts.filter(pa.array(close.any(axis=1)))
+
+
+def _shared(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two sets have in common."""
+    shingle, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    common = held > 1
+    place = np.cumsum(common) - 1
+    row, column = row[common[column]], place[column[common[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    total = np.zeros((len(sets), len(sets)))
+    for begin in range(0, int(common.sum()), 4096):
+        a, b = np.searchsorted(column, [begin, begin + 4096])
+        holds = np.zeros((len(sets), 4096), np.float32)
+        holds[row[a:b], column[a:b] - begin] = 1
+        total += holds @ holds.T
+    return total
+
+
+def _links(texts: pa.Table) -> pa.Table:
+    """For each text its number of similar texts among the pairs to compare, and one of them unless it is a root of their forest."""
+    sets = [np.frombuffer(x, np.uint32) for x in texts.column("shingles").to_pylist()]
+    sizes = np.array([len(x) for x in sets])
+    shared = _shared(sets)
+    similar = (shared >= THRESHOLD * (sizes[:, None] + sizes - shared)) & _first_met(texts)
+    parent = _forest(similar)[0]
+    nodes = texts.column("node").combine_chunks()
+    others = nodes.take(pa.array(parent, mask=parent == np.arange(len(parent))))
+    counts = pa.array(similar.sum(axis=1), pa.int64())
+    return pa.table({"a": nodes, "b": others, "n": counts}).filter(pa.array(similar.any(axis=1)))
+
+
+def _runs(recall: float, samples: int) -> int:
+    """Runs after which a pair at the threshold that meets where this many samples agree has met with the given probability."""
+    return math.ceil(math.log(1 - recall) / math.log(1 - THRESHOLD**samples))
+
+
+def _buckets(signed: DataFrame, runs: range) -> tuple[DataFrame, DataFrame | None]:
+    """(run, node, bucket, size) of every bucket that holds two texts or more, and the texts whose buckets were split, if any."""
 
     def path(run: int) -> Column:
         samples = ((run * DEPTH + k) % SIGNATURE for k in range(DEPTH))
         return F.struct(F.lit(run).alias("run"), *(F.substring("signature", 4 * s + 1, 4).alias(f"s{k}") for k, s in enumerate(samples)))
 
-    paths = F.array(*(path(run) for run in range(runs)))
-    entries = signed.select("node", F.inline(paths)).withColumn("bucket", F.xxhash64("run", "s0"))
-    done = None
+    entries = signed.select("node", F.inline(F.array(*(path(run) for run in runs)))).withColumn("bucket", F.xxhash64("run", "s0"))
+    done = split = None
     for level in range(1, DEPTH + 1):
         stored = scratch_path(signed.sparkSession, "paths")
         sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
         entries.join(sizes, "bucket").write.parquet(stored)
         sized = signed.sparkSession.read.parquet(stored)
-        small = sized.filter(F.col("size") <= BUCKET).select("bucket", "node")
-        done = small if done is None else done.union(small)
-        large = sized.filter(F.col("size") > BUCKET)
-        if large.isEmpty():
-            return done
-        if level < DEPTH:
-            entries = large.drop("size").withColumn("bucket", F.xxhash64("bucket", f"s{level}"))
-    n_parts = F.ceil(F.col("size") / BUCKET)
-    parts = large.select("bucket", F.pmod(F.xxhash64("node", "run"), n_parts).alias("part"), "node")
-    sizes = large.groupBy("bucket").agg(F.max("size").alias("size"))
-    centres = _centres(large, signed).join(sizes, "bucket")
-    everywhere = centres.select("bucket", F.explode(F.sequence(F.lit(0).cast("long"), n_parts - 1)).alias("part"), F.col("centre").alias("node"))
-    dealt = parts.unionByName(everywhere).distinct()
-    return done.union(dealt.select(F.xxhash64("bucket", "part").alias("bucket"), "node"))
+        large = (F.col("size") > BUCKET * PARTS) & F.lit(level < DEPTH)
+        whole = sized.filter(~large).select("run", "node", "bucket", "size")
+        done = whole if done is None else done.union(whole)
+        rest = sized.filter(large)
+        if rest.isEmpty():
+            break
+        split = rest.select("node").distinct() if split is None else split
+        entries = rest.drop("size").withColumn("bucket", F.xxhash64("bucket", f"s{level}"))
+    return done, split
 
 
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        kept = []
-        for a, b in zip(batch.column("of_a").to_pylist(), batch.column("of_b").to_pylist()):
-            size = (len(a) + len(b)) // 4
-            both = np.sort(np.concatenate([np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)]))
-            shared = int((both[1:] == both[:-1]).sum())
-            kept.append(shared >= THRESHOLD * (size - shared))
-        yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+def _blocks(signed: DataFrame, recall: float) -> DataFrame:
+    """The texts to compare with each other, by ``block``: a part of a bucket or two.
+
+    ``met`` has a text's bucket in each run, 0 where it was alone.
+    """
+    runs = _runs(recall, 1)
+    placed, _ = _buckets(signed, range(runs))
+    places = placed.groupBy("node").agg(
+        F.collect_list(F.struct("run", "bucket", "size")).alias("places"),
+        F.array(*(F.coalesce(F.max(F.when(F.col("run") == run, F.col("bucket"))), F.lit(0)) for run in range(runs))).alias("met"),
+    )
+    rows = places.join(signed, "node").select("node", "signature", "met", F.inline("places"))
+    n_parts = F.ceil(F.col("size") / BUCKET)
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("node"), n_parts)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), n_parts - 1)))
+    return rows.select(
+        F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")).alias("block"),
+        "run",
+        "node",
+        "part",
+        (F.col("part") != F.col("other")).alias("crossed"),
+        "met",
+        "signature",
+    )
 
 
 def similar_links(keyed: DataFrame, text: str, recall: float = RECALL) -> DataFrame:
-    """Links (a, b) between the keys of different texts with similar shingles, enough to hold each group together."""
+    """Links (a, b) between the keys of different texts with similar shingles, enough to hold each group together.
+
+    ``n`` adds up to the number of texts that are similar to a; b can be null.
+    """
     spark = keyed.sparkSession
     texts = keyed.select("_key", text)
     path = scratch_path(spark, "signatures")
     texts.mapInArrow(_sets(text, _signatures), "node string, signature binary").dropDuplicates(["node"]).write.parquet(path)
     signed = spark.read.parquet(path)
-    runs = math.ceil(math.log(1 - recall) / math.log(1 - THRESHOLD))
-    buckets = _buckets(signed, runs).join(signed, "node")
     path = scratch_path(spark, "candidates")
-    buckets.groupBy("bucket").applyInArrow(_forest, "a string, b string").distinct().write.parquet(path)
+    compared = _blocks(signed, recall)
+    compared.groupBy("block").applyInArrow(_candidates, compared.drop("signature").schema.add("part_of", "long")).write.parquet(path)
     candidates = spark.read.parquet(path)
 
-    wanted = candidates.select(F.explode(F.array("a", "b")).alias("_key")).distinct()
+    wanted = candidates.select(F.col("node").alias("_key")).distinct()
     path = scratch_path(spark, "shingles")
     # The few keys are hashed, so the texts needn't be sorted.
     texts.join(wanted.hint("shuffle_hash"), "_key", "left_semi").mapInArrow(_sets(text, _shingle_sets), "node string, shingles binary").dropDuplicates(
         ["node"]
     ).write.parquet(path)
-    sets = spark.read.parquet(path)
-    pairs = candidates.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
-    pairs = pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
-    path = scratch_path(spark, "links")
-    pairs.select("a", "b", "of_a", "of_b").mapInArrow(_similar, "a string, b string").write.parquet(path)
+    path, sets = scratch_path(spark, "links"), spark.read.parquet(path)
+    candidates.join(sets, "node").groupBy("block", "part_of").applyInArrow(_links, "a string, b string, n long").write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -191,14 +237,14 @@ def near_duplicate_classes(docs: DataFrame, row_id: str, text: str = "text", rec
     either has are in both; words are letters, digits and non-ASCII characters,
     A-Z read as a-z, and a text of fewer words counts as one run. Documents
     whose texts are equal or joined by similar ones share a ``class_id``, the
-    least row_id among them. ``n_links`` counts the links kept for a document's
-    text: one at least where another text is similar to it. Texts without
-    words, null among them, are similar to their equals only.
+    least row_id among them. ``n_links`` is the number of different texts that are
+    similar to a document's. Texts without words, null among them, are similar
+    to their equals only.
     """
     keyed = docs.select(row_id, text, text_key(F.col(text)).alias("_key"))
     links = similar_links(keyed, text, recall)
     roots = components(links)
-    counts = links.select(F.explode(F.array("a", "b")).alias("_key")).groupBy("_key").agg(F.count("*").alias("n_links"))
+    counts = links.groupBy(F.col("a").alias("_key")).agg(F.sum("n").alias("n_links"))
     linked = roots.withColumnRenamed("node", "_key").join(counts, "_key")
     rows = keyed.select(row_id, "_key").join(linked, "_key", "left").withColumn("_root", F.coalesce("least", "_key"))
     least = rows.groupBy("_root").agg(F.min(row_id).alias("class_id"))
