@@ -6,7 +6,7 @@ compared: by min-hash signatures first, then exactly on their shingle sets.
 Large buckets are compared part by part, so that no task holds many texts. Very
 large ones are first split by further samples, which parts texts that share
 only some passage. The runs are repeated until a pair at the threshold is missed
-with less than the accepted probability.
+with less than the accepted probability, more often for texts that were split.
 
 Equal texts are one text throughout. A pair is checked where it first meets.
 There its link is counted, and the links found together are passed on as a
@@ -182,10 +182,15 @@ def _buckets(signed: DataFrame, runs: range) -> tuple[DataFrame, DataFrame | Non
 def _blocks(signed: DataFrame, recall: float) -> DataFrame:
     """The texts to compare with each other, by ``block``: a part of a bucket or two.
 
-    ``met`` has a text's bucket in each run, 0 where it was alone.
+    ``met`` has a text's bucket in each run, 0 where it was alone. A pair whose
+    buckets weren't split meets where one sample agrees, any other where DEPTH
+    samples do; split texts get as many more runs as that takes.
     """
     runs = _runs(recall, 1)
-    placed, _ = _buckets(signed, range(runs))
+    placed, split = _buckets(signed, range(runs))
+    if split is not None:
+        more = range(runs, _runs(recall, DEPTH))
+        placed, runs = placed.union(_buckets(signed.join(split, "node", "left_semi"), more)[0]), more.stop
     places = placed.groupBy("node").agg(
         F.collect_list(F.struct("run", "bucket", "size")).alias("places"),
         F.array(*(F.coalesce(F.max(F.when(F.col("run") == run, F.col("bucket"))), F.lit(0)) for run in range(runs))).alias("met"),
