@@ -22,7 +22,7 @@ WEAK = ("random", "account", "endpoint")
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]++)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}+"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}+"
-RANDOM = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/]{32,}+={0,2}+"
+RANDOM = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/]{32,}+={0,2}+"
 ACCOUNT = r"""(?i:user(?:name)?|login|client_?id|account)["']?\x20*+[:=]\x20*+["']?[A-Za-z0-9@._-]{3,}+"""
 ENDPOINT = r"[a-z][a-z0-9+]{1,15}://[A-Za-z0-9.-]++(?::[0-9]++)?+"
 
