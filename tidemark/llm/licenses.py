@@ -61,8 +61,15 @@ CONTAINED = {"BSD-2-Clause": "BSD-3-Clause"}
 #: Every sentence holds one of these, in any case; texts without them aren't cut up.
 MARKS = ("licens", "permission", "redistribut", "warranty")
 
-#: Sentences end at a full stop, which "v." isn't, at a blank line, or at the colon before a list of conditions.
-_END = r"(?<=[.!?])(?<! v\.)\s+|(?<=(?:conditions|met):)\s+|\n\s*\n"
+#: What makes a line a comment in source files.
+_COMMENT = r"(?m)^[ \t]*+(?:/\*++|\*++/?|//++|#++|--++|;++|%++|<!--)"
+#: A line that names who holds the rights, not one of a sentence about copyright.
+_COPYRIGHT = (
+    r"(?m)^[ \t]*+((?:Copyright(?!\s+(?i:notice|holder|owner|law|licen))|(?i:copyright\s*(?:\(c\)|\u00a9|[0-9]{4}))"
+    r"|(?i:\(c\)|\u00a9)\s*[0-9]{4})[^\n]*+)"
+)
+#: Sentences end at a full stop, which "v." isn't, at a blank line unless an address follows, or at the colon before a list of conditions.
+_END = r"(?<=[.!?])(?<! v\.)\s+|(?<=(?:conditions|met):)\s+|(?<!License at\s{0,20})\n\s*\n"
 #: A licence line can also follow a line that lacks a full stop.
 _LINE = r"\n"
 
@@ -72,6 +79,11 @@ def normalised(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
 
 
+def _uncommented(text: Column) -> Column:
+    """The text without comment signs at line starts, and with copyright lines set apart."""
+    return F.regexp_replace(F.regexp_replace(text, _COMMENT, ""), _COPYRIGHT, "\n\n$1\n\n")
+
+
 def _sequence(text: Column, cut: str, known: Column) -> Column:
     found = F.transform(F.split(text, cut), lambda s: F.element_at(known, normalised(s)))
     return F.filter(found, lambda s: s.isNotNull())
@@ -92,7 +104,7 @@ def recognise_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     none = F.array().cast("array<string>")
     out = docs.select(
         *(c for c in docs.columns if c not in ("license_sentences", "licenses")),
-        F.when(marked, F.array(_sequence(F.col(text), _END, known), _sequence(F.col(text), _LINE, known)))
+        F.when(marked, F.array(_sequence(_uncommented(F.col(text)), _END, known), _sequence(F.col(text), _LINE, known)))
         .otherwise(F.array(none, none))
         .alias("_sequences"),
     )
