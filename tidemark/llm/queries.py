@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, encode, language_model, licenses, near_duplicates, pii, quality, resample, secrets, shards
+from tidemark.llm import decontaminate, encode, filter_audit, language_model, licenses, near_duplicates, pii, quality, resample, secrets, shards, simhash, whitening
 from tidemark.llm.spans import base_spans, count_of, joined_spans
 from tidemark.session import scratch_path
 
@@ -134,3 +134,23 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates that each document is in, named by its least document, and its text's links."""
     classes = near_duplicates.near_duplicate_classes(_table(spark, folder, "documents"), "doc_id")
     return classes.select("doc_id", "class_id", "n_links")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's eight leading components, scaled to unit variance, from entries in steps of 1/1024."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", whitening.fixed_point(F.col("embedding"), 1024, 100_000).alias("vector"))
+    return whitening.whiten(vectors, "vec_id", "vector")
+
+
+def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the least document that links of nearly equal fingerprints lead to."""
+    groups = simhash.simhash_groups(_table(spark, folder, "documents"), "doc_id")
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What each step of each order of five corpus filters keeps and removes in each language, with labelled losses."""
+    failed = filter_audit.failed_filters(_table(spark, folder, "documents"), "doc_id", "lang")
+    labels = _table(spark, folder, "labels").groupBy(F.col("doc_id").alias("id"))
+    judged = labels.agg((F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic"))
+    return filter_audit.filter_interactions(failed.join(judged, "id", "left"))
