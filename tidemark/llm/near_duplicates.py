@@ -235,6 +235,17 @@ def similar_links(keyed: DataFrame, text: str, recall: float = RECALL) -> DataFr
     return spark.read.parquet(path)
 
 
+def _classes(docs: DataFrame, row_id: str, text: str, recall: float) -> DataFrame:
+    """Every document's ``id`` and ``_key``, the ``root`` text of its class and its text's ``n_links``."""
+    keyed = docs.select(F.col(row_id).alias("id"), F.col(text).alias("text"), text_key(F.col(text)).alias("_key"))
+    links = similar_links(keyed, "text", recall)
+    roots = components(links)
+    counts = links.groupBy(F.col("a").alias("_key")).agg(F.sum("n").alias("n_links"))
+    linked = roots.withColumnRenamed("node", "_key").join(counts, "_key")
+    rows = keyed.select("id", "_key").join(linked, "_key", "left")
+    return rows.select("id", "_key", F.coalesce("least", "_key").alias("root"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
+
+
 def near_duplicate_classes(docs: DataFrame, row_id: str, text: str = "text", recall: float = RECALL) -> DataFrame:
     """Every document's row_id with ``_key``, ``class_id`` and ``n_links``.
 
@@ -246,20 +257,19 @@ def near_duplicate_classes(docs: DataFrame, row_id: str, text: str = "text", rec
     similar to a document's. Texts without words, null among them, are similar
     to their equals only.
     """
-    keyed = docs.select(row_id, text, text_key(F.col(text)).alias("_key"))
-    links = similar_links(keyed, text, recall)
-    roots = components(links)
-    counts = links.groupBy(F.col("a").alias("_key")).agg(F.sum("n").alias("n_links"))
-    linked = roots.withColumnRenamed("node", "_key").join(counts, "_key")
-    rows = keyed.select(row_id, "_key").join(linked, "_key", "left").withColumn("_root", F.coalesce("least", "_key"))
-    least = rows.groupBy("_root").agg(F.min(row_id).alias("class_id"))
-    return rows.join(least, "_root").select(row_id, "_key", "class_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
+    rows = _classes(docs, row_id, text, recall)
+    least = rows.groupBy("root").agg(F.min("id").alias("class_id"))
+    return rows.join(least, "root").select(F.col("id").alias(row_id), "_key", "class_id", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, row_id: str, text: str = "text") -> DataFrame:
-    """One document of each class, the one with the least row_id; columns as they were. Repeated rows count as copies."""
-    classes = near_duplicate_classes(docs, row_id, text)
-    first = classes.filter(F.col(row_id).eqNullSafe(F.col("class_id"))).groupBy("class_id").agg(F.min("_key").alias("_key"))
-    keyed = docs.withColumn("_key", text_key(F.col(text)))
-    kept = keyed.join(first, (keyed["_key"] == first["_key"]) & keyed[row_id].eqNullSafe(first["class_id"]), "left_semi")
-    return kept.dropDuplicates(["_key", row_id]).drop("_key")
+    """One document of each class, the one with the least row_id; columns as they were.
+
+    Repeated rows count as copies. A missing row_id comes after all others.
+    Different texts stay, also where they have no row_id or share one.
+    """
+    rows = _classes(docs, row_id, text, RECALL)
+    first = rows.groupBy("root").agg(F.min(F.struct(F.col("id").isNull().alias("without"), "id", "_key")).alias("first")).select("first.id", "first._key")
+    keyed = docs.select(F.col(row_id).alias("id"), text_key(F.col(text)).alias("_key"), F.struct("*").alias("document"))
+    kept = keyed.join(first, (keyed["_key"] == first["_key"]) & keyed["id"].eqNullSafe(first["id"]), "left_semi")
+    return kept.dropDuplicates(["_key", "id"]).select("document.*")
