@@ -48,8 +48,9 @@ def test_failed_filters(spark, monkeypatch):
     rows = rows_of()
     docs = spark.createDataFrame(rows, "failed long, text string, part string, id boolean, text_hash boolean").repartition(4)
     expected = sorted((str(r[0]), r[2] or "", failed) for r, failed in zip(rows, plain_failures(rows)))
-    for held in (tries.TRIE_BYTES, 300):  # one trie, and many over longer beginnings
-        monkeypatch.setattr(tries, "TRIE_BYTES", held)
+    for held in (tries.LEAST_BYTES, 300):  # short beginnings and long ones
+        monkeypatch.setattr(tries, "LEAST_BYTES", held)
+        monkeypatch.setattr(tries, "TRIE_BYTES", 100 * held)
         found = filter_audit.failed_filters(docs, "failed", "part").collect()
         assert sorted((str(i), part, failed) for i, part, failed in found) == expected
     assert filter_audit.failed_filters(docs.limit(0), "failed", "part").isEmpty()

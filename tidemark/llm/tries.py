@@ -17,8 +17,10 @@ from xxhash import xxh64_intdigest
 
 from tidemark.session import scratch_path
 
-#: Bytes of different texts that a trie is meant to hold.
-TRIE_BYTES = 32_000_000
+#: Bytes of different texts that a trie is meant to hold at most.
+TRIE_BYTES = 128_000_000
+#: Bytes that may share a beginning in any case.
+LEAST_BYTES = 1_000_000
 #: Bytes of a text's beginning that ranges are cut by, at first. It grows until no beginning holds too much.
 PREFIX = 8
 
@@ -118,14 +120,14 @@ def _firsts(id_type: pa.DataType):
     return run
 
 
-def _prefix_length(texts: DataFrame) -> int:
-    """The length at which no beginning is shared by different texts of more than a trie's bytes together."""
+def _prefix_length(texts: DataFrame, most: int) -> int:
+    """The length at which no beginning is shared by different texts of more than so many bytes together."""
     size = PREFIX
     while True:
         shared = texts.groupBy(F.substring("text", 1, size)).agg(
             F.sum(F.length("text")).alias("held"), (F.min("text_hash") < F.max("text_hash")).alias("differ")
         )
-        if shared.filter(F.col("differ") & (F.col("held") > TRIE_BYTES)).isEmpty():
+        if shared.filter(F.col("differ") & (F.col("held") > most)).isEmpty():
             return size
         size *= 4
 
@@ -145,5 +147,7 @@ def first_documents(docs: DataFrame, row_id: str, text: str = "text") -> DataFra
     rows.mapInArrow(_combined(to_arrow_type(id_type)), StructType(fields)).write.parquet(path)
     texts = spark.read.parquet(path)
     held = texts.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
-    dealt = texts.select("id", "text").repartitionByRange(1 + held // TRIE_BYTES, F.substring("text", 1, _prefix_length(texts)))
+    ranges = max(4 * spark.sparkContext.defaultParallelism, 1 + held // TRIE_BYTES)
+    prefix = F.substring("text", 1, _prefix_length(texts, max(LEAST_BYTES, held // ranges)))
+    dealt = texts.select("id", "text").repartitionByRange(ranges, prefix)
     return dealt.mapInArrow(_firsts(to_arrow_type(id_type)), StructType([fields[0], fields[2]]))
