@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import money, percent, period_index
 from tidemark.operators.cleanse import failed_rules, passes_rules, type_sales_rows
-from tidemark.schemas import OUTCOME_VALID
+from tidemark.schemas import DEDUP_KEY, OUTCOME_VALID
 
 
 def _count() -> Column:
@@ -79,18 +79,20 @@ def row_funnel(typed: DataFrame, silver: DataFrame) -> DataFrame:
     )
 
 
-def ingestion_metrics(new_file_counts: DataFrame, classified: DataFrame, funnel: DataFrame) -> DataFrame:
-    """Files and lines loaded, files rejected and the duplicate share of valid lines.
+def ingestion_metrics(new_file_counts: DataFrame, classified: DataFrame, valid: DataFrame) -> DataFrame:
+    """Files and lines that a run loaded, files rejected, and the duplicate share of its valid lines.
 
     new_file_counts has one row per newly loaded file with its row_count;
-    classified has one row per candidate file with its outcome; funnel is
-    the one-row output of row_funnel.
+    classified has one row per candidate file with its outcome; valid has the
+    valid lines of the run's files and of those loaded before, told apart by the
+    boolean ``is_new``. A new line is a duplicate when an earlier file has it, and
+    so are all new copies of a line but one.
     """
     loaded = new_file_counts.agg(_count().alias("files_loaded"), F.sum("row_count").alias("rows_loaded"))
     rejected = classified.agg(F.count_if(F.col("outcome") != OUTCOME_VALID).alias("files_rejected"))
-    dup = funnel.select(
-        percent("duplicates", F.col("rows_in") - F.col("rejected")).alias("duplicate_pct")
-    )
+    keys = valid.groupBy(*DEDUP_KEY).agg(F.count_if("is_new").alias("copies"), F.bool_and("is_new").alias("unseen"))
+    lines = keys.agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("valid_rows"), F.count_if("unseen").alias("first_seen"))
+    dup = lines.select(percent(F.col("valid_rows") - F.col("first_seen"), F.col("valid_rows")).alias("duplicate_pct"))
     row = single_row(loaded, rejected, dup)
     return row.select(
         F.col("files_loaded").cast("bigint"),

@@ -30,7 +30,7 @@ from tidemark.operators.cleanse import (
     type_sales_rows,
 )
 from tidemark.operators.ingest import bronze_rows, ledger_rows, line_counts, reject_log_rows, select_new_files
-from tidemark.plans import stages
+from tidemark.plans import merge, stages
 from tidemark.plans import store as st
 from tidemark.plans.store import Store, new_batch_id
 from tidemark.schemas import LINEAGE_COLUMNS, OUTCOME_VALID, SALE_VALUE_COLUMNS, SILVER_COLUMNS
@@ -200,9 +200,7 @@ def csv_register_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clean both register files of a CSV folder with all their columns and store them; the sellers."""
     landing = _csv_files(spark, sf_dir)
     store = Store(spark, scratch_path(spark, "csv-registers"))
-    store.overwrite(st.SILVER_SELLERS, clean_seller_register(landing.seller_register))
-    store.overwrite(st.SILVER_PRODUCTS, clean_product_register(landing.product_register))
-    return store.read(st.SILVER_SELLERS)
+    return stages.write_registers(store, new_batch_id(), landing.seller_register, landing.product_register)[0]
 
 
 # ------------------------------------------------------------------ bronze with a store
@@ -258,13 +256,15 @@ def restart_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def ingestion_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Files and lines loaded against the ledger, files rejected and the duplicate share."""
+    """Files and lines that a run against the ledger loads, files rejected and the duplicate share; stored and read back."""
     landing = _landing(spark, sf_dir)
-    new = select_new_files(valid_files(landing.files), landing.ledger)
-    counts = line_counts(landing.rows, new)
-    typed = type_sales_rows(_bronze(landing))
-    funnel = audit.row_funnel(typed, _silver(landing))
-    return audit.ingestion_metrics(counts, classified_landing(landing.files), funnel)
+    valid = valid_files(landing.files)
+    new = select_new_files(valid, landing.ledger)
+    names = new.select(F.col("file_name").alias("source_file"), F.lit(True).alias("is_new"))
+    lines = filter_valid_sales(type_sales_rows(_bronze(landing))).join(names, "source_file", "left").fillna(False, ["is_new"])
+    store = Store(spark, scratch_path(spark, "ingestion-metrics"))
+    store.append(st.INGESTION_METRICS, audit.ingestion_metrics(line_counts(landing.rows, new), classified_landing(landing.files), lines))
+    return store.read(st.INGESTION_METRICS)
 
 
 def bronze_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -384,6 +384,25 @@ def upsert_silver_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     return upsert.upsert_by_arrival(landing, scratch_path(spark, "upsert"))
 
 
+def incremental_merge_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Gold after later files were merged into that of earlier ones, with the periods that this refreshed.
+
+    The first run has the files landed before 2025-09-01. The quality gate is left
+    to ``end_to_end_run``.
+    """
+    landing = _landing(spark, sf_dir)
+    store = Store(spark, scratch_path(spark, "incremental"))
+    run_ts, first = replay_time_value(landing), new_batch_id()
+    registers = landing.seller_register, landing.product_register
+    stages.run_bronze(store, landing.files.filter(F.col("landed_at") < F.lit(upsert.DEFAULT_SPLIT)), landing.rows, run_ts)
+    stages.run_silver(store, *registers, run_ts)
+    stages.run_gold(store, first, run_ts)
+    store.publish_gold(first, run_ts)
+    result = merge.merge_new_files(store, landing.files, landing.rows, *registers, run_ts, checks=[])
+    gold = store.gold(st.GOLD_FACT).drop("silver_ts", "gold_ts")
+    return gold.withColumn("refreshed", merge.in_periods(result.refreshed))
+
+
 # ------------------------------------------------------------------ gold
 
 

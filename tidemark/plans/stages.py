@@ -12,26 +12,24 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators import audit, model, quality, reports
 from tidemark.operators.cleanse import (
-    attach_registers,
+    build_silver,
     clean_product_register,
     clean_seller_register,
-    dedup_sales,
     filter_valid_sales,
-    late_arriving,
-    passes_rules,
     quarantine_rows,
     type_sales_rows,
 )
 from tidemark.operators.ingest import bronze_rows, ledger_rows, reject_log_rows, select_new_files
+from tidemark.operators.layout import write_by_period
 from tidemark.plans import store as st
 from tidemark.plans.store import Store, new_batch_id
 from tidemark.sources.landing import classified_landing
-from tidemark.schemas import OUTCOME_VALID, SILVER_COLUMNS
+from tidemark.schemas import OUTCOME_VALID
 
 
 # Threads submitting the gold stage's report writes side by side.
@@ -136,6 +134,14 @@ def full_refresh(
     return run_bronze(store, landing_files, sale_rows, run_ts)
 
 
+def write_registers(store: Store, run_id: str, seller_register: DataFrame, product_register: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Clean both registers and store them under a silver run; the stored tables."""
+    clean = {st.SILVER_SELLERS: clean_seller_register(seller_register), st.SILVER_PRODUCTS: clean_product_register(product_register)}
+    for table, register in clean.items():
+        register.write.mode("overwrite").parquet(store.silver_path(run_id, table))
+    return tuple(store.spark.read.parquet(store.silver_path(run_id, table)) for table in clean)
+
+
 def run_silver(
     store: Store,
     seller_register: DataFrame,
@@ -143,45 +149,39 @@ def run_silver(
     run_ts: datetime | None = None,
     survivor: str = "first_file",
 ) -> dict[str, int]:
-    """Overwrite the silver fact and the cleaned registers from committed bronze.
+    """Build the silver fact and the cleaned registers from committed bronze, and publish them together.
 
-    The row funnel is counted while the fact is written, by observations on
-    the typed and the final lines, so it costs no extra pass over the data;
-    it is appended to the row funnel table and returned.
+    Readers keep the silver before until the new one is complete. The row
+    funnel is counted on what is stored, appended to the row funnel table and
+    returned.
     """
     run_ts = run_ts or utc_now()
+    batches = store.committed_batches()
     bronze = store.bronze()
     if bronze is None:
         raise RuntimeError("no committed bronze batch to transform")
-    store.overwrite(st.SILVER_SELLERS, clean_seller_register(seller_register))
-    store.overwrite(st.SILVER_PRODUCTS, clean_product_register(product_register))
-    sellers, products = store.read(st.SILVER_SELLERS), store.read(st.SILVER_PRODUCTS)
-    lines_in, lines_kept = Observation("silver_lines_in"), Observation("silver_lines_kept")
-    typed = type_sales_rows(bronze).observe(
-        lines_in, F.count(F.lit(1)).alias("rows_in"), F.count_if(~passes_rules()).alias("rejected")
-    )
-    deduped = dedup_sales(filter_valid_sales(typed), survivor)
-    silver = (
-        attach_registers(deduped, sellers, products)
-        .withColumns({"late_arriving": late_arriving(), "silver_ts": F.lit(run_ts).cast("timestamp")})
-        .select(*SILVER_COLUMNS)
-        .observe(
-            lines_kept,
-            F.count(F.lit(1)).alias("kept"),
-            F.count_if(F.col("late_arriving")).alias("late"),
-            F.count_if(F.col("status") == "completed").alias("completed"),
-        )
-    )
-    store.overwrite(st.SILVER_FACT, silver)
-    counts = {**lines_in.get, **lines_kept.get}
-    funnel = {
-        "rows_in": counts["rows_in"],
-        "rejected": counts["rejected"],
-        "duplicates": counts["rows_in"] - counts["rejected"] - counts["kept"],
-        "kept": counts["kept"],
-        "late": counts["late"],
-        "completed": counts["completed"],
-    }
+    run_id = new_batch_id()
+    store.append(st.SILVER_BATCHES, batches.select(F.lit(run_id).alias("silver_run"), F.col("_batch_id").alias("batch_id")))
+    sellers, products = write_registers(store, run_id, seller_register, product_register)
+    write_by_period(build_silver(bronze, sellers, products, run_ts, survivor), store.silver_path(run_id, st.SILVER_FACT))
+    store.publish_silver(run_id, run_ts)
+    return record_row_funnel(store, run_ts)
+
+
+def record_row_funnel(store: Store, run_ts: datetime) -> dict[str, int]:
+    """Count the lines from bronze through quarantine to silver, and append the counts to the row funnel table.
+
+    Counting stored tables gives the same figures however often a lost
+    executor's tasks ran.
+    """
+    rows_in, rejected = store.bronze().count(), store.quarantine().count()
+    silver = store.read(st.SILVER_FACT)
+    kept = silver.agg(
+        F.count(F.lit(1)).alias("kept"),
+        F.count_if(F.col("late_arriving")).alias("late"),
+        F.count_if(F.col("status") == "completed").alias("completed"),
+    ).first()
+    funnel = {"rows_in": rows_in, "rejected": rejected, "duplicates": rows_in - rejected - kept["kept"], **kept.asDict()}
     row = store.spark.createDataFrame(
         [(*funnel.values(), run_ts)],
         "rows_in long, rejected long, duplicates long, kept long, late long, completed long, recorded_at timestamp",
@@ -210,17 +210,21 @@ def run_gold(
     run_ts: datetime | None = None,
     as_of: date | None = None,
 ) -> None:
-    """Stage the fact, the seller, product and date dimensions and the eight reports under run_id."""
+    """Stage the fact by file period, the seller, product and date dimensions and the eight reports under run_id."""
     run_ts = run_ts or utc_now()
-    silver = store.read(st.SILVER_FACT)
     sellers, products = store.read(st.SILVER_SELLERS), store.read(st.SILVER_PRODUCTS)
-    fact = model.enrich_sales(silver, sellers, products, run_ts)
-    fact.write.mode("overwrite").parquet(store.gold_path(run_id, "gold_fact_sales"))
-    fact = store.spark.read.parquet(store.gold_path(run_id, "gold_fact_sales"))
-    seller_dim = model.seller_dimension(sellers, silver)
-    product_dim = model.product_dimension(products, silver)
-    seller_dim.write.mode("overwrite").parquet(store.gold_path(run_id, "gold_dim_seller"))
-    product_dim.write.mode("overwrite").parquet(store.gold_path(run_id, "gold_dim_product"))
+    fact = model.enrich_sales(store.read(st.SILVER_FACT), sellers, products, run_ts)
+    write_by_period(fact, store.gold_path(run_id, st.GOLD_FACT))
+    write_dimensions_and_reports(store, run_id, store.gold(st.GOLD_FACT, run_id), as_of)
+
+
+def write_dimensions_and_reports(store: Store, run_id: str, fact: DataFrame, as_of: date | None = None) -> None:
+    """Store all of a gold run but the fact, from a fact that is stored already."""
+    dims = {
+        "gold_dim_seller": model.seller_dimension(store.read(st.SILVER_SELLERS), fact),
+        "gold_dim_product": model.product_dimension(store.read(st.SILVER_PRODUCTS), fact),
+    }
+    write_concurrently({store.gold_path(run_id, name): df for name, df in dims.items()})
     seller_dim = store.spark.read.parquet(store.gold_path(run_id, "gold_dim_seller"))
     outputs = {"gold_dim_date": model.date_dimension_spanning(fact), **gold_reports(fact, seller_dim, as_of)}
     write_concurrently({store.gold_path(run_id, name): df for name, df in outputs.items()})
@@ -254,13 +258,22 @@ def run_monitor(
     publish: bool = True,
     checks: list[quality.Check] | None = None,
 ) -> MonitorResult:
-    """Evaluate the checks on the staged gold run, log them and the run metrics, then gate.
+    """Check the staged gold run as check_gold does, and publish it if it passes."""
+    run_ts = run_ts or utc_now()
+    outcome = check_gold(store, run_id, store.gold(st.GOLD_FACT, run_id), run_ts, checks)
+    if publish:
+        store.publish_gold(run_id, run_ts)
+    return outcome
+
 
-    Gold is published only when no check is FAIL_CRITICAL or ERROR; otherwise
-    QualityGateError names the blocking checks after everything is logged.
+def check_gold(
+    store: Store, run_id: str, fact: DataFrame, run_ts: datetime, checks: list[quality.Check] | None = None
+) -> MonitorResult:
+    """Evaluate the checks on a fact and the run's dimensions, log them and the run metrics, then gate.
+
+    QualityGateError names the checks that are FAIL_CRITICAL or ERROR, after
+    everything is logged.
     """
-    run_ts = run_ts or utc_now()
-    fact = store.gold("gold_fact_sales", run_id)
     tables = {
         "fact": fact,
         "sellers": store.gold("gold_dim_seller", run_id),
@@ -283,8 +296,6 @@ def run_monitor(
     outcome = MonitorResult(bool(gate["passed"]), list(gate["blocked"]))
     if not outcome.passed:
         raise quality.QualityGateError(outcome.blocked)
-    if publish:
-        store.publish_gold(run_id, run_ts)
     return outcome
 
 
@@ -294,11 +305,11 @@ def record_ingestion_metrics(
     bronze_batch: str,
     run_ts: datetime,
 ) -> None:
-    """Append one row of ingestion figures for a bronze batch after silver has run."""
+    """Append one row of ingestion figures for a committed bronze batch."""
     ledger = store.ledger().filter(F.col("batch_id") == bronze_batch)
-    bronze = store.bronze()
-    funnel = audit.row_funnel(type_sales_rows(bronze), store.read(st.SILVER_FACT))
-    row = audit.ingestion_metrics(ledger, classified_landing(landing_files), funnel)
+    names = ledger.select(F.col("filename").alias("source_file"), F.lit(True).alias("is_new"))
+    lines = filter_valid_sales(type_sales_rows(store.bronze())).join(names, "source_file", "left").fillna(False, ["is_new"])
+    row = audit.ingestion_metrics(ledger, classified_landing(landing_files), lines)
     store.append(st.INGESTION_METRICS, row.withColumn("recorded_at", F.lit(run_ts).cast("timestamp")))
 
 

@@ -6,11 +6,13 @@ batch id, and one row in ``batch_commits`` is appended last. Readers keep only
 committed batches, so a run that stops anywhere before the commit leaves
 nothing visible and the next run loads those files again under a new id.
 
-Gold tables of a run are written under their own run folder and become
-visible when a row naming the run is appended to ``gold_published``. A full
-refresh opens a new generation of bronze, the ledger and the logs: readers only
-see the latest one, and earlier files are left in place rather than deleted.
-Silver and published gold stay until the next run replaces them.
+Silver and gold tables of a run are written under their own run folder and
+become visible when a row naming the run is appended to ``silver_published`` or
+``gold_published``. Both facts are partitioned by file period, so that later files
+replace only the periods that they change. A full refresh opens a new generation
+of bronze, the ledger and the logs: readers only see the latest one, and earlier
+files are left in place rather than deleted. Silver and published gold stay until
+the next run replaces them.
 """
 
 from __future__ import annotations
@@ -21,9 +23,10 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.schemas import GOLD_TYPES, SILVER_TYPES
 from tidemark.sources.tables import append_table, overwrite_table, read_table_if_exists
 
 BRONZE = "bronze_sales_raw"
@@ -37,15 +40,22 @@ QUALITY_LOG = "pipeline_quality_log"
 RUN_METRICS = "pipeline_run_metrics"
 INGESTION_METRICS = "pipeline_ingestion_metrics"
 ROW_FUNNEL = "pipeline_row_funnel"
+SILVER_PUBLISHED = "silver_published"
+GOLD_FACT = "gold_fact_sales"
 GOLD_PUBLISHED = "gold_published"
+SILVER_BATCHES = "silver_batches"
+MERGE_PLANS = "merge_plans"
+MERGES = "merges"
 BATCH_COMMITS = "batch_commits"
 BATCH_FILES = "_batches"
 GENERATIONS = "_generations"
 
 COMMIT_SCHEMA = "batch_id string, stream string, epoch long, committed_at timestamp"
 
+SILVER_TABLES = (SILVER_FACT, SILVER_SELLERS, SILVER_PRODUCTS)
+
 #: Tables that a full refresh leaves as they are, so that readers keep what was last published.
-LASTING = (SILVER_FACT, SILVER_SELLERS, SILVER_PRODUCTS, GOLD_PUBLISHED, INGESTION_METRICS, ROW_FUNNEL)
+LASTING = (SILVER_PUBLISHED, GOLD_PUBLISHED, SILVER_BATCHES, MERGE_PLANS, MERGES, INGESTION_METRICS, ROW_FUNNEL)
 
 LEDGER_SCHEMA = (
     "filename string, seller_id int, ref_year int, ref_month int, "
@@ -82,15 +92,24 @@ class Store:
         return self._generation
 
     def path(self, table: str) -> str:
+        if table in SILVER_TABLES:
+            published = self._published(SILVER_PUBLISHED)
+            if published is None:
+                return self.silver_path("none", table)
+            return self.silver_path(published["fact_run" if table == SILVER_FACT else "run_id"], table)
         return f"{self.root}/{table}" if table in LASTING else f"{self.root}/g{self.generation()}/{table}"
 
+    def silver_path(self, run_id: str, table: str) -> str:
+        return f"{self.root}/silver/run={run_id}/{table}"
+
     def gold_path(self, run_id: str, table: str) -> str:
         return f"{self.root}/gold/run={run_id}/{table}"
 
     # ------------------------------------------------------------ plain tables
 
     def read(self, table: str, merge_schema: bool = False) -> DataFrame | None:
-        return read_table_if_exists(self.spark, self.path(table), merge_schema)
+        schema = SILVER_TYPES if table == SILVER_FACT else None
+        return read_table_if_exists(self.spark, self.path(table), merge_schema, schema)
 
     def append(self, table: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
         append_table(df, self.path(table), partition_by)
@@ -175,28 +194,52 @@ class Store:
         """Reject-log rows of committed batches only."""
         return self._committed(REJECTED)
 
-    # ------------------------------------------------------------ gold publication
+    # ------------------------------------------------------------ publication
 
-    def publish_gold(self, run_id: str, published_at: datetime) -> None:
-        """Make a gold run the one that readers get, whatever its run time."""
-        published = self.read(GOLD_PUBLISHED)
+    def _publish(self, log: str, run_id: str, published_at: datetime, fact_run: str | None = None) -> None:
+        published = self.read(log)
         number = 0 if published is None else published.agg(F.max("number")).first()[0]
-        schema = "run_id string, published_at timestamp, number long"
-        row = self.spark.createDataFrame([(run_id, published_at, number + 1)], schema)
-        self.append(GOLD_PUBLISHED, row)
+        schema = "run_id string, published_at timestamp, number long, fact_run string"
+        row = self.spark.createDataFrame([(run_id, published_at, number + 1, fact_run or run_id)], schema)
+        self.append(log, row)
+
+    def _published(self, log: str) -> Row | None:
+        published = self.read(log)
+        return None if published is None else published.orderBy(F.desc("number")).first()
+
+    def publish_silver(self, run_id: str, published_at: datetime, fact_run: str | None = None) -> None:
+        """Make a complete silver run the one that readers get. fact_run: as in publish_gold."""
+        self._publish(SILVER_PUBLISHED, run_id, published_at, fact_run)
+
+    def silver_fact_run(self) -> str | None:
+        """The run whose folder holds the published silver fact."""
+        published = self._published(SILVER_PUBLISHED)
+        return None if published is None else published["fact_run"]
+
+    def publish_gold(self, run_id: str, published_at: datetime, fact_run: str | None = None) -> None:
+        """Make a gold run the one that readers get, whatever its run time.
+
+        fact_run: the run whose fact it goes on with, if it has none of its own.
+        """
+        self._publish(GOLD_PUBLISHED, run_id, published_at, fact_run)
 
     def published_run(self) -> str | None:
+        published = self._published(GOLD_PUBLISHED)
+        return None if published is None else published["run_id"]
+
+    def fact_run(self, run_id: str) -> str:
+        """The run whose folder holds this run's fact."""
         published = self.read(GOLD_PUBLISHED)
-        if published is None:
-            return None
-        row = published.orderBy(F.desc("number")).first()
-        return None if row is None else row["run_id"]
+        row = None if published is None else published.filter(F.col("run_id") == run_id).orderBy(F.desc("number")).first()
+        return run_id if row is None else row["fact_run"]
 
     def gold(self, table: str, run_id: str | None = None) -> DataFrame | None:
         """A gold table of the given run, or of the latest published run."""
         run_id = run_id or self.published_run()
         if run_id is None:
             return None
+        if table == GOLD_FACT:
+            return read_table_if_exists(self.spark, self.gold_path(self.fact_run(run_id), table), schema=GOLD_TYPES)
         return read_table_if_exists(self.spark, self.gold_path(run_id, table))
 
     # ------------------------------------------------------------ reset

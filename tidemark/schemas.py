@@ -78,8 +78,22 @@ SILVER_COLUMNS = (
     "silver_ts",
 )
 
+#: Types of the stored facts, which are read by them: a partitioned table without rows has no files to tell.
+SILVER_TYPES = (
+    "order_id string, seller_id int, product_id int, sale_date date, quantity int, amount decimal(18,4), "
+    "discount decimal(18,4), status string, ref_year int, ref_month int, seller_registered boolean, "
+    "product_registered boolean, late_arriving boolean, source_file string, silver_ts timestamp"
+)
+GOLD_TYPES = (
+    f"{SILVER_TYPES}, state string, product_name string, category string, net_amount decimal(18,4), "
+    "year_month string, gold_ts timestamp"
+)
+
 GOLD_EXTRA_COLUMNS = ("state", "product_name", "category", "net_amount", "year_month", "gold_ts")
 
+#: The file period, by which stored facts are partitioned.
+PERIOD = ("ref_year", "ref_month")
+
 # Quality monitor defaults.
 MIN_FACT_ROWS = 100
 MAX_CANCEL_PCT = 60.0

@@ -62,9 +62,9 @@ class Landing:
         return self.table("stage_runs")
 
 
-def read_table(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, path: str, merge_schema: bool = False, schema: str | None = None) -> DataFrame:
     """Scan a stored Parquet table; merge_schema reads a table widened by appends."""
-    reader = spark.read
+    reader = spark.read.schema(schema) if schema else spark.read
     if merge_schema:
         reader = reader.option("mergeSchema", "true")
     return reader.parquet(path)
@@ -86,13 +86,15 @@ def append_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -
     writer.parquet(path)
 
 
-def read_table_if_exists(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame | None:
+def read_table_if_exists(
+    spark: SparkSession, path: str, merge_schema: bool = False, schema: str | None = None
+) -> DataFrame | None:
     """The table at path, or None when nothing has been written there yet.
 
     Only a missing path counts as an empty table; any other read error is raised.
     """
     try:
-        df = read_table(spark, path, merge_schema)
+        df = read_table(spark, path, merge_schema, schema)
         df.schema
         return df
     except AnalysisException as exc:
