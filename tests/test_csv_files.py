@@ -78,22 +78,44 @@ def test_registers_keep_all_columns(spark):
     }
     landing = CsvFiles(table(spark, files))
     sellers = catalog.clean_seller_register(landing.seller_register)
-    assert [tuple(r) for r in sellers.collect()] == [(2, "Ann, B", "SP", "2024-01-01", "a")]
-    assert catalog.clean_product_register(landing.product_register).collect() == []
+    assert [tuple(r) for r in sellers.collect()] == [(2, "Ann, B", "SP", "2024-01-01", "a", None)]
+    products = catalog.clean_product_register(landing.product_register)
+    assert products.collect() == [] and products.columns[-2:] == ["brand", "weight_g"]
+
+
+def test_a_register_in_another_order_with_a_dotted_name(spark):
+    files = {"dim_seller.csv": b"commission_pct,fee.pct,segment,seller_id,seller_name,state\n1,x,b,2,ann,sp\n9,y,a,2,ann,sp\n"}
+    sellers = catalog.clean_seller_register(CsvFiles(table(spark, files)).seller_register)
+    assert sellers.columns == ["seller_id", "seller_name", "state", "created_on", "segment", "commission_pct", "fee.pct"]
+    assert [tuple(r) for r in sellers.collect()] == [(2, "Ann", "SP", None, "a", "9", "y")]
 
 
 def test_folder_loads_each_file_once(spark, tmp_path):
     folder = tmp_path / "landing"
     folder.mkdir()
-    listed = {n: c for n, c in ODD.items() if c and not n.startswith("_")}
+    listed = {n: c for n, c in {**ODD, ".hidden.csv": b"x", "1_2025_12_sales+[a]* {é}%20.csv": HEADER + b"\nI1,7,1,9.90,completed,2025-12-02\n"}.items() if c is not None}
     for name, content in listed.items():
         (folder / name).write_bytes(content)
     landing, store = CsvLanding(spark, str(folder)), Store(spark, str(tmp_path / "store"))
     stages.run_bronze(store, landing.files, landing.rows_of)
+    rejected = {r["filename"]: r["rejection_reason"] for r in store.rejected().collect()}
+    assert rejected == {n: plain_rows(n, c)[0] for n, c in listed.items() if plain_rows(n, c)[0] != "valid"}
+    assert {"_1_2025_08_sales.csv", ".hidden.csv", "1_2025_09_sales.csv"} < set(rejected)
     wanted = Counter(row for n, c in listed.items() for row in plain_rows(n, c)[1])
     columns = [*SALE_VALUE_COLUMNS, "_seller_id", "_ref_year", "_ref_month", "_source_file"]
     assert Counter(tuple(r) for r in store.bronze().select(columns).collect()) == wanted
     assert [r[0] for r in store.bronze().filter("warehouse is not null").select("order_id").collect()] == ["F1"]
     (folder / "1_2025_11_sales.csv").write_bytes(HEADER + b"\nH1,7,1,9.90,completed,2025-11-02\n")
+    landing = CsvLanding(spark, str(folder), store.ledger())
+    text = landing.lines(landing.files.filter("file_name = '1_2025_11_sales.csv'"))
+    assert "H1" in text.first()["line"]
+    assert {r["file_name"] for r in landing.files.filter("header is not null").collect()} == {"1_2025_05_sales.csv", "1_2025_11_sales.csv"}
     assert stages.run_bronze(store, landing.files, landing.rows_of).files_loaded == 1
     assert store.bronze().count() == wanted.total() + 1
+
+
+def test_only_the_named_files_are_opened(spark, tmp_path):
+    for k in range(5):
+        (tmp_path / f"1_2025_0{k + 1}_sales.csv").write_bytes(HEADER)
+    lines = CsvLanding(spark, str(tmp_path))._text(["1_2025_02_sales.csv"])
+    assert [path.rsplit("/", 1)[1] for path in lines.inputFiles()] == ["1_2025_02_sales.csv"]

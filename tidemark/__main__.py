@@ -41,7 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     store = Store(spark, args.store)
     landing = None
     if args.landing:
-        landing = CsvLanding(spark, args.landing) if args.csv else Landing(spark, args.landing)
+        landing = CsvLanding(spark, args.landing, None if args.command == "refresh" else store.ledger()) if args.csv else Landing(spark, args.landing)
         rows = landing.rows_of if args.csv else landing.rows
     try:
         if args.command == "run":

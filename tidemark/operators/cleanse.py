@@ -176,14 +176,18 @@ def duplicate_groups(valid: DataFrame) -> DataFrame:
     )
 
 
+def _named(column: str) -> Column:
+    """A column by its exact name, which may hold dots."""
+    return F.col("`" + column.replace("`", "``") + "`")
+
+
 def _one_row_per_id(df: DataFrame, key: str, attrs: tuple[str, ...]) -> DataFrame:
     """Keep, per id, the row with the smallest attributes in order, NULL last."""
     fields = []
-    for a in attrs:
-        fields.append(F.col(a).isNull().alias(f"{a}_missing"))
-        fields.append(F.col(a).alias(a))
+    for i, a in enumerate(attrs):
+        fields += [_named(a).isNull().alias(f"missing{i}"), _named(a).alias(f"value{i}")]
     picked = df.groupBy(key).agg(F.min(F.struct(*fields)).alias("pick"))
-    return picked.select(key, *[F.col(f"pick.{a}").alias(a) for a in attrs])
+    return picked.select(key, *[F.col(f"pick.value{i}").alias(a) for i, a in enumerate(attrs)])
 
 
 def clean_seller_register(register: DataFrame) -> DataFrame:
@@ -197,7 +201,7 @@ def clean_seller_register(register: DataFrame) -> DataFrame:
         title_words("seller_name").alias("seller_name"),
         tidy_code("state").alias("state"),
         _raw(register, "created_on").alias("created_on"),
-        *register.drop("seller_id", "seller_name", "state", "created_on").columns,
+        *map(_named, register.drop("seller_id", "seller_name", "state", "created_on").columns),
     ).filter(F.col("seller_id").isNotNull())
     return _one_row_per_id(cleaned, "seller_id", tuple(cleaned.columns[1:]))
 
@@ -213,7 +217,7 @@ def clean_product_register(register: DataFrame) -> DataFrame:
         title_words("product_name").alias("product_name"),
         title_words("category").alias("category"),
         _raw(register, "unit").alias("unit"),
-        *register.drop("product_id", "product_name", "category", "unit").columns,
+        *map(_named, register.drop("product_id", "product_name", "category", "unit").columns),
     ).filter(F.col("product_id").isNotNull())
     return _one_row_per_id(cleaned, "product_id", tuple(cleaned.columns[1:]))
 
