@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.spans import located, matches, outside, span_list, text_key
-from tidemark.session import scratch_path
+from tidemark.llm.spans import located, matched, matches, outside, span_list, with_spans
 
 BASE = ("assign", "access", "hex")
 WEAK = ("random", "account", "endpoint")
@@ -26,8 +25,8 @@ RANDOM = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/]{32,}+={0,2}+"
 ACCOUNT = r"""(?i:user(?:name)?|login|client_?id|account)["']?\x20*+[:=]\x20*+["']?[A-Za-z0-9@._-]{3,}+"""
 ENDPOINT = r"[a-z][a-z0-9+]{1,15}://[A-Za-z0-9.-]++(?::[0-9]++)?+"
 
-#: What each kind contributes to a credential.
-ROLE = {"assign": "secret", "hex": "secret", "random": "secret", "access": "identifier", "account": "identifier", "endpoint": "endpoint"}
+#: What each kind contributes to a credential. A bare hexadecimal string can as well be a check sum, so it complements nothing.
+ROLE = {"assign": "secret", "random": "secret", "access": "identifier", "account": "identifier", "endpoint": "endpoint"}
 
 #: Characters between the starts of parts that belong together, at most.
 SCOPE = 300
@@ -66,7 +65,7 @@ def link_parts(parts: DataFrame, scope: int = SCOPE, key: str = "_key") -> DataF
     A secret is complemented by an identifier or an endpoint, and those by a secret.
     """
     role = F.element_at(F.create_map(*(F.lit(x) for pair in ROLE.items() for x in pair)), F.col("kind"))
-    parts = parts.withColumn("secret", role == "secret").withColumn("stretch", F.floor(F.col("start") / scope))
+    parts = parts.withColumn("secret", role == "secret").filter("secret is not null").withColumn("stretch", F.floor(F.col("start") / scope))
     near = parts.groupBy(key, "stretch", F.col("secret").alias("other")).agg(
         F.min("start").alias("lowest"), F.max("start").alias("highest")
     )
@@ -92,14 +91,9 @@ def find_secrets(docs: DataFrame, text: str = "text", keep: list[str] | None = N
     what was matched is stored in the session's shared folder.
     """
     keep = [c for c in (docs.columns if keep is None else keep) if c != "secrets"]
-    path = scratch_path(docs.sparkSession, "secrets")
-    docs.select(*keep, text_key(F.col(text)).alias("_key"), _all_matches(F.coalesce(F.col(text), F.lit(""))).alias("_matches")).write.parquet(path)
-    stored = docs.sparkSession.read.parquet(path)
+    stored = matched(docs, keep, text, _all_matches(F.coalesce(F.col(text), F.lit(""))))
     parts = located(stored).filter(_sound()).select("_key", "kind", "start", "end")
     strong = F.col("kind").isin(*BASE)
     linked = link_parts(parts, scope)
     together = outside(parts.filter(strong).unionByName(linked), strong).filter(strong | ~F.col("covered"))
-    found = together.groupBy("_key").agg(span_list(F.lit(True), BASE + WEAK).alias("secrets"))
-    return stored.select(*keep, "_key").join(found, "_key", "left").select(
-        *keep, F.coalesce("secrets", F.array().cast("array<struct<kind:string,start:bigint,end:bigint>>")).alias("secrets")
-    )
+    return with_spans(stored, together.groupBy("_key").agg(span_list(F.lit(True), BASE + WEAK).alias("spans")), "secrets")

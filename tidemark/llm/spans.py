@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import scratch_path
+
 #: Characters before a match that are kept as its context.
 CONTEXT = 24
 
@@ -40,6 +42,27 @@ def text_key(text: Column) -> Column:
     return F.md5(F.coalesce(text, F.lit("")))
 
 
+def matched(docs: DataFrame, keep: list[str], text: str, found: Column) -> DataFrame:
+    """Each document's columns in ``_document``, its text's ``_key`` and ``_matches``, stored in the shared folder."""
+    path = scratch_path(docs.sparkSession, "matches")
+    document = F.struct(*(F.col(f"`{c}`") for c in keep)).alias("_document")
+    docs.select(document, text_key(F.col(text)).alias("_key"), found.alias("_matches")).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def with_spans(stored: DataFrame, spans: DataFrame, name: str) -> DataFrame:
+    """The stored documents' own columns and the spans of their texts (_key, spans) under a name; no spans give an empty array.
+
+    The spans are stored first. Then Spark knows their size, and can split the
+    copies of a frequent text among tasks.
+    """
+    path = scratch_path(stored.sparkSession, "spans")
+    spans.write.parquet(path)
+    known = stored.sparkSession.read.parquet(path)
+    none = F.array().cast("array<struct<kind:string,start:bigint,end:bigint>>")
+    return stored.select("_document", "_key").join(known, "_key", "left").select("_document.*", F.coalesce("spans", none).alias(name))
+
+
 def located(stored: DataFrame, key: str = "_key", found: str = "_matches") -> DataFrame:
     """One row for each match of each different text: key, kind, before, found, start, end (in characters, end exclusive)."""
     texts = stored.filter(F.size(found) > 0).select(key, found).dropDuplicates([key])
