@@ -7,10 +7,12 @@ each training token in turn is deleted from the counts and then predicted.
 
 Counting moves packed arrays instead of a row for each n-gram. Documents are
 taken in batches of some million tokens. A batch sends its distinct n-grams,
-sorted by hash and cut into ranges; one task adds up a range over all batches
-and answers each with the totals in the order it asked; the batch then scores
-its documents. Every group is bounded: batches by their size, ranges by their
-number, which grows with the corpus. A frequent n-gram is one entry per batch.
+sorted by hash and cut into ranges; one task adds up a range over a group of
+batches and answers each with the totals in the order it asked; the batch then
+scores its documents. Where there are more batches than a group takes, each group
+asks in turn with what it added up, in finer ranges. So every task is bounded, and
+the rows grow with the corpus and the number of such levels, its logarithm. A
+frequent n-gram is one entry per batch.
 """
 
 from __future__ import annotations
@@ -31,6 +33,10 @@ from tidemark.session import scratch_path
 BATCH_TOKENS = 2_000_000
 #: Bytes of text for each range of hashes.
 RANGE_BYTES = 16_000_000
+#: Ranges that n-grams are cut into at a time, at most; a power of two.
+RANGES = 64
+#: Batches whose n-grams are added up in one task, about.
+GROUP = 64
 #: Weights are learned for contexts seen 0, 1, 2-3, 4-7, ... times in training.
 CONTEXTS = 40
 #: Estimates are put into bins of half a power of two while the weights are learned.
@@ -78,7 +84,7 @@ def _gather(text: str, keep: list[str], ranges: int, bits: int):
 
     def rows(part: pa.Table | None, schema: list[pa.Field], size: int, **values: list) -> pa.RecordBatch:
         columns = [part.column(f.name).combine_chunks() if part is not None else pa.nulls(size, f.type) for f in schema]
-        kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+        kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
         columns += [pa.array(values[n], k) if n in values else pa.nulls(size, k) for n, k in zip(names[-7:], kinds)]
         return pa.RecordBatch.from_arrays(columns, names)
 
@@ -94,7 +100,7 @@ def _gather(text: str, keep: list[str], ranges: int, bits: int):
         yield rows(part, part.schema, size, _batch=[number] * size, _place=range(size), _order=[0] * size, _tokens=tokens)
         pairs, which = _pairs(words, numbers, bits)
         for order, grams, index, width in ((1, words, numbers, 64), (2, pairs, which, bits)):
-            counts = np.bincount(index[train], minlength=len(grams)).astype(np.uint32)
+            counts = np.bincount(index[train], minlength=len(grams)).astype(np.uint64)
             cut = np.searchsorted(grams >> np.uint64(width - ranges.bit_length() + 1), np.arange(ranges + 1).astype(np.uint64))
             yield rows(
                 None, part.schema, ranges, _batch=[number] * ranges, _order=[order] * ranges, _range=range(ranges),
@@ -119,32 +125,89 @@ def _gather(text: str, keep: list[str], ranges: int, bits: int):
     return run
 
 
-def _add_up(asked: pa.Table) -> pa.Table:
-    """The totals of one range of n-grams over all batches, as an answer to each."""
-    order = asked.column("_order")[0].as_py()
+def _added(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct n-grams that some batches ask for, their counts added up, and where each batch's are among them."""
     grams = [_unpack_sorted(x) for x in asked.column("_grams").to_pylist()]
-    counts = np.concatenate([_unpack(x, np.uint32) for x in asked.column("_counts").to_pylist()])
+    counts = np.concatenate([_unpack(x, np.uint64) for x in asked.column("_counts").to_pylist()])
     found, index = np.unique(np.concatenate(grams), return_inverse=True)
     totals = np.bincount(index, counts, minlength=len(found)).astype(np.int64)
-    ends = np.cumsum([len(g) for g in grams])
-    answers = [_pack(totals[index[b - len(g) : b]]) for g, b in zip(grams, ends)]
-    n = len(grams)
-    once = [1] + [0] * (n - 1)
+    return found, totals, np.split(index, np.cumsum([len(g) for g in grams])[:-1])
+
+
+def _answered(asked: pa.Table, totals: np.ndarray, places: list[np.ndarray], total: int, distinct: int) -> pa.Table:
+    """Each batch's answer. The sums over all its n-grams stand in the first row."""
+    # Bigrams are put together again from the words' hashes, so only these and their counts are sent back.
+    words = asked.column("_order")[0].as_py() == 1
+    once = [1] + [0] * (asked.num_rows - 1)
     return pa.table(
         {
-            "_batch": asked.column("_batch"),
-            "_order": asked.column("_order"),
-            "_range": asked.column("_range"),
-            # Bigrams are put together again from the words' hashes, so only these and their counts are sent back.
-            "_grams": asked.column("_grams") if order == 1 else pa.nulls(n, pa.binary()),
-            "_counts": asked.column("_counts") if order == 1 else pa.nulls(n, pa.binary()),
-            "_totals": pa.array(answers, pa.binary()),
-            "_sum": pa.array([int(totals.sum()) * k for k in once], pa.int64()),
-            "_distinct": pa.array([int((totals > 0).sum()) * k for k in once], pa.int64()),
+            **{c: asked.column(c) for c in ("_batch", "_order", "_range")},
+            **{c: asked.column(c) if words else pa.nulls(asked.num_rows, pa.binary()) for c in ("_grams", "_counts")},
+            "_totals": pa.array([_pack(totals[p]) for p in places], pa.binary()),
+            "_sum": pa.array([total * k for k in once], pa.int64()),
+            "_distinct": pa.array([distinct * k for k in once], pa.int64()),
         }
     )
 
 
+def _add_up(asked: pa.Table) -> pa.Table:
+    """The totals of one range of n-grams over all batches, as an answer to each."""
+    _, totals, places = _added(asked)
+    return _answered(asked, totals, places, int(totals.sum()), int((totals > 0).sum()))
+
+
+def _ask_on(bits: int, used: int):
+    """A function for grouped batches: what they ask for together, in finer ranges. used: bits that tell their ranges apart."""
+
+    def run(asked: pa.Table) -> pa.Table:
+        found, totals, _ = _added(asked)
+        order, group, parts = (asked.column(c)[0].as_py() for c in ("_order", "_group", "_range"))
+        finer = RANGES.bit_length() - 1
+        first = parts << finer
+        prefix = found >> np.uint64((64 if order == 1 else bits) - used - finer)
+        cut = np.searchsorted(prefix, np.arange(first, first + RANGES + 1).astype(np.uint64))
+        return pa.table(
+            {
+                "_batch": pa.array([group] * RANGES, pa.int64()),
+                "_order": pa.array([order] * RANGES, pa.int32()),
+                "_range": pa.array(range(first, first + RANGES), pa.int64()),
+                "_grams": pa.array([_pack_sorted(found[a:b]) for a, b in zip(cut, cut[1:])], pa.binary()),
+                "_counts": pa.array([_pack(totals[a:b].astype(np.uint64)) for a, b in zip(cut, cut[1:])], pa.binary()),
+            }
+        )
+
+    return run
+
+
+def _pass_on(asked: pa.Table, answers: pa.Table) -> pa.Table:
+    """The answers that a group of batches got together, for each of them."""
+    answers = answers.sort_by("_range")
+    totals = np.concatenate([_unpack(x, np.int64) for x in answers.column("_totals").to_pylist()])
+    sums = [int(np.sum(answers.column(c).to_numpy())) for c in ("_sum", "_distinct")]
+    return _answered(asked, totals, _added(asked)[2], *sums)
+
+
+ANSWER = "_batch long, _order int, _range long, _grams binary, _counts binary, _totals binary, _sum long, _distinct long"
+
+
+def _answers(asked: DataFrame, bits: int, used: int) -> DataFrame:
+    """The totals over all batches, for each row (_batch, _order, _range, _grams, _counts) that asks for them."""
+    spark = asked.sparkSession
+    groups = -(-asked.select("_batch").distinct().count() // GROUP)
+    path = scratch_path(spark, "totals")
+    if groups <= 1:
+        asked.groupBy("_order", "_range").applyInArrow(_add_up, ANSWER).write.parquet(path)
+        return spark.read.schema(ANSWER).parquet(path)
+    grouped = asked.withColumn("_group", F.pmod(F.xxhash64("_batch"), F.lit(groups)))
+    by_group = grouped.groupBy("_order", "_range", "_group")
+    together = scratch_path(spark, "asked")
+    by_group.applyInArrow(_ask_on(bits, used), asked.schema).write.parquet(together)
+    above = _answers(spark.read.schema(asked.schema).parquet(together), bits, used + RANGES.bit_length() - 1)
+    above = above.select("_order", F.floor(F.col("_range") / RANGES).alias("_above"), "_batch", "_range", "_totals", "_sum", "_distinct")
+    by_group.cogroup(above.groupBy("_order", "_above", "_batch")).applyInArrow(_pass_on, ANSWER).write.parquet(path)
+    return spark.read.schema(ANSWER).parquet(path)
+
+
 def _count_tokens(keep: list[str], bits: int):
     """A function for cogrouped batches: each document with the training counts of its tokens, and of the bigrams that end at them."""
 
@@ -154,7 +217,7 @@ def _count_tokens(keep: list[str], bits: int):
         totals = answers.column("_totals").to_pylist()
         words = np.concatenate([_unpack_sorted(x) for x in answers.column("_grams").to_pylist() if x is not None])
         of_word, of_pair = (np.concatenate([_unpack(x, np.int64) for x, o in zip(totals, order) if o == k]) for k in (1, 2))
-        counts = np.concatenate([_unpack(x, np.uint32) for x in answers.column("_counts").to_pylist() if x is not None])
+        counts = np.concatenate([_unpack(x, np.uint64) for x in answers.column("_counts").to_pylist() if x is not None])
         docs = docs.sort_by("_place")
         streams = [_unpack(x, np.uint32) for x in docs.column("_tokens").to_pylist()]
         ends = np.cumsum([len(s) for s in streams])
@@ -269,21 +332,19 @@ def score_texts(docs: DataFrame, is_training: Column, text: str = "text", keep:
     keep = [c for c in (docs.columns if keep is None else keep) if c not in RESULTS]
     kinds = {f.name: f.dataType.simpleString() for f in docs.schema}
     size = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
-    ranges = 1 << (size // RANGE_BYTES).bit_length()
+    ranges = min(RANGES, 1 << (size // RANGE_BYTES).bit_length())
     # Wide enough that about one bigram in a million shares its hash with another; a text has fewer than one for every four bytes.
     bits = min(64, max(40, (size // 4).bit_length() + 20))
     kept = [f"`{c}` {kinds[c]}" for c in keep]
-    gathered, answered = scratch_path(spark, "tokens"), scratch_path(spark, "totals")
-    own = "_train boolean, _batch long, _place int, _order int, _range int, _tokens binary, _grams binary, _counts binary"
+    gathered = scratch_path(spark, "tokens")
+    own = "_train boolean, _batch long, _place int, _order int, _range long, _tokens binary, _grams binary, _counts binary"
     flagged = docs.select(*dict.fromkeys([*keep, text]), F.coalesce(is_training, F.lit(False)).alias("_train"))
     rows = flagged.mapInArrow(_gather(text, keep, ranges, bits), ", ".join([*kept, own]))
     rows.withColumn("documents", F.col("_order") == 0).write.partitionBy("documents").parquet(gathered)
     stored = spark.read.schema(", ".join([*kept, own, "documents boolean"])).parquet(gathered)
 
     asked = stored.filter(~F.col("documents")).select("_batch", "_order", "_range", "_grams", "_counts")
-    answer = "_batch long, _order int, _range int, _grams binary, _counts binary, _totals binary, _sum long, _distinct long"
-    asked.groupBy("_order", "_range").applyInArrow(_add_up, answer).write.parquet(answered)
-    answers = spark.read.schema(answer).parquet(answered)
+    answers = _answers(asked, bits, ranges.bit_length() - 1)
     totals = answers.filter("_order = 1").agg(F.sum("_sum"), F.sum("_distinct")).first()
     total, distinct = (x or 0 for x in totals)
 
