@@ -98,10 +98,12 @@ def test_pipeline_on_odd_rows(spark, tmp_path):
     schema = "doc_id long, text string, _key string, _document int, n_words string"
     spark.createDataFrame([(*r, "k", 1, "w") for r in rows], schema).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame(TEST_ITEMS, "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
-    ids = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "ids").collect()
+    encoded = corpus_pipeline.run(spark, str(tmp_path))
+    ids, kept = encoded.select("doc_id", "ids").collect(), encoded.select("doc_id", "_key", "_document", "n_words").collect()
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_str(encode.public_tokenizer())
+    assert {tuple(r)[1:] for r in kept} == {("k", 1, "w")}
     texts = sorted((str(r["doc_id"]), library.decode(r["ids"])) for r in ids)
     wanted = [(None, clean[0]), (None, clean[1]), (7, clean[2]), (7, clean[3]), (8, clean[4]), (11, called.replace("(555) 123-4567", "<number>")), (17, LONG)]
     assert texts == sorted((str(i), t) for i, t in wanted)
@@ -109,7 +111,8 @@ def test_pipeline_on_odd_rows(spark, tmp_path):
 
 def test_stages_take_empty_tables(spark, tmp_path):
     spark.createDataFrame(TEST_ITEMS, "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
-    none = spark.createDataFrame([], "doc_id long, text string, lang string")
+    names = ("n_words", "personal", "spans", "failed_bits", "_document", "_key", "document", "id")
+    none = spark.createDataFrame([], "doc_id long, text string, " + ", ".join(f"{n} string" for n in names))
     for name, stage in corpus_pipeline.STAGES:
         out = stage(spark, none, str(tmp_path))
         assert out.isEmpty(), name

@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.names import with_free_names
 from tidemark.llm.words import alphanumeric_table, blocks, shingles
 
 #: Words of test items that are searched at once.
@@ -291,7 +292,11 @@ def is_contaminated(share: float = 0.05) -> Column:
 def decontaminate(docs: DataFrame, benchmark: DataFrame, share: float = 0.05, **options) -> DataFrame:
     """The documents without those of whose words a share or more repeats test text; columns as they were.
 
-    Options are those of find_test_text. Columns named like its results are lost.
+    Options are those of find_test_text, without keep.
     """
-    found = find_test_text(docs, benchmark, **options)
-    return found.filter(~is_contaminated(share)).drop("n_words", "spans", "items", "longest_match")
+
+    def clean(own: DataFrame) -> DataFrame:
+        found = find_test_text(own, benchmark, **options)
+        return found.filter(~is_contaminated(share)).drop("n_words", "spans", "items", "longest_match")
+
+    return with_free_names(docs, options.get("text", "text"), clean)

@@ -169,6 +169,6 @@ def encode_texts(
     kinds = {f.name: f.dataType.simpleString() for f in docs.schema}
     schema = ", ".join([*(f"`{c}` {kinds[c]}" for c in keep), *(f"{c} {kind}" for c, kind in added.items())])
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
-    carried = docs.select(*dict.fromkeys([*keep, text])).withColumn("_meeting", meeting_key(F.col(text)))
+    carried = docs.select(*dict.fromkeys([*keep, text])).withColumn("meeting key", meeting_key(F.col(text)))
     # Rebalancing splits what too many texts share over several tasks.
-    return carried.hint("rebalance", F.col("_meeting")).mapInArrow(_encode(shared, text, keep, digests), schema)
+    return carried.hint("rebalance", F.col("meeting key")).mapInArrow(_encode(shared, text, keep, digests), schema)

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.names import with_free_names
 from tidemark.llm.words import Block, blocks, mix, spaced_table, span_hashes, window_hashes
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_same_words")
@@ -138,8 +139,8 @@ def passes(policy: str = LATEST) -> Column:
 
 
 def apply_policy(docs: DataFrame, policy: str = LATEST, text: str = "text") -> DataFrame:
-    """The documents that pass a policy, with their own columns. Those named like a measurement are lost."""
-    return rule_ledger(docs, text).filter(passes(policy)).drop(*MEASURES, "failed_bits")
+    """The documents that pass a policy; columns as they were."""
+    return with_free_names(docs, text, lambda own: rule_ledger(own, text).filter(passes(policy)).drop(*MEASURES, "failed_bits"))
 
 
 def ablation(ledger: DataFrame, policy: str = LATEST) -> DataFrame:

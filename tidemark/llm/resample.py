@@ -22,8 +22,8 @@ from tidemark.llm.words import Block, blocks, spaced_table, window_hashes
 BUCKETS = 1 << 18
 #: Labelled documents that the target model is fitted on, at most.
 TARGET_ROWS = 20_000
-#: Standard errors by which a feature's target count must differ from the corpus to count.
-SURPRISE = 5.0
+#: Occurrences of each feature that the target model takes over from the corpus. They shrink ratios that few occurrences tell.
+PRIOR = 5.0
 
 _TABLE = spaced_table(fold=True)
 
@@ -56,9 +56,9 @@ def _count(text: str, target: str, buckets: int):
 def fit_ratio(docs: DataFrame, is_target: Column, text: str = "text", buckets: int = BUCKETS) -> np.ndarray:
     """Log ratio of target to corpus probability for each bucket, counted over all documents.
 
-    A bucket whose target count is within the chance error of what the corpus
-    gives gets 0, so that common words don't add up to noise in long texts.
-    Without target texts all ratios are 0.
+    The target model is smoothed by the corpus model, so every bucket has its
+    ratio, nearer to 0 the less its count tells. Without target texts all ratios
+    are 0.
     """
     flagged = docs.select(F.col(text).alias("text"), F.coalesce(is_target, F.lit(False)).alias("target"))
     counted = flagged.mapInArrow(_count("text", "target", buckets), "bucket long, n_all long, n_target long")
@@ -69,8 +69,7 @@ def fit_ratio(docs: DataFrame, is_target: Column, text: str = "text", buckets: i
     if not target.sum():
         return np.zeros(buckets)
     expected = target.sum() * everywhere / everywhere.sum()
-    surprising = np.abs(target - expected) >= SURPRISE * np.sqrt(expected + 1)
-    return np.where(surprising, np.log((target + 1) / (expected + 1)), 0.0)
+    return np.log((target + PRIOR) / (expected + PRIOR))
 
 
 def _weigh(ratio, text: str, keep: list[str]):
