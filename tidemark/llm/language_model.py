@@ -34,9 +34,9 @@ BATCH_TOKENS = 2_000_000
 #: Bytes of text for each range of hashes.
 RANGE_BYTES = 16_000_000
 #: Ranges that n-grams are cut into at a time, at most; a power of two.
-RANGES = 64
+RANGES = 1024
 #: Batches whose n-grams are added up in one task, about.
-GROUP = 64
+GROUP = 1024
 #: Weights are learned for contexts seen 0, 1, 2-3, 4-7, ... times in training.
 CONTEXTS = 40
 #: Estimates are put into bins of half a power of two while the weights are learned.
