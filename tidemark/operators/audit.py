@@ -189,17 +189,22 @@ def ledger_reconciliation(ledger: DataFrame, manifest: DataFrame, sale_rows: Dat
 RESEND_MARK = "_v2"
 
 
-def resend_file_changes(valid: DataFrame, sale_rows: DataFrame) -> DataFrame:
-    """Compare each re-sent file ('<name>_v2.csv') with the valid file it replaces.
-
-    Lines are compared as distinct raw text tuples, NULL equal to NULL.
-    """
+def resend_pairs(valid: DataFrame) -> DataFrame:
+    """Each valid re-sent file ('<name>_v2.csv') as ``resend_file``, with the valid ``original_file`` that it replaces."""
     names = valid.select("file_name")
     originals = names.select(
         F.col("file_name").alias("original_file"),
         F.concat(F.regexp_replace("file_name", r"\.csv$", ""), F.lit(RESEND_MARK + ".csv")).alias("resend_file"),
     )
-    pairs = originals.join(names.select(F.col("file_name").alias("resend_file")), "resend_file")
+    return originals.join(names.select(F.col("file_name").alias("resend_file")), "resend_file")
+
+
+def resend_file_changes(valid: DataFrame, sale_rows: DataFrame) -> DataFrame:
+    """Compare each re-sent file ('<name>_v2.csv') with the valid file it replaces.
+
+    Lines are compared as distinct raw text tuples, NULL equal to NULL.
+    """
+    pairs = resend_pairs(valid)
     roles = pairs.select(
         F.col("original_file").alias("file_name"), "resend_file", F.lit(1).alias("is_original")
     ).unionByName(

@@ -82,6 +82,14 @@ def line_counts(sale_rows: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def lines_digest() -> Column:
+    """Aggregate over raw lines: equal for the same lines in any order, with repeats counted and NULL unlike any text."""
+    values = [F.col(c) for c in SALE_VALUE_COLUMNS]
+    missing = [value.isNull() for value in values]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *values, *missing).cast("decimal(20,0)")) for seed in (1, 2)]
+    return F.concat_ws(":", F.count(F.lit(1)), *sums)
+
+
 def ledger_rows(files: DataFrame, counts: DataFrame, run_ts: datetime | Column) -> DataFrame:
     """One ledger row per loaded file: name parts, line count and the run time."""
     return files.join(counts, "file_name", "left").select(

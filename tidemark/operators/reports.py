@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import half_up_ratio, index_label, money, percent, period_index
+from tidemark.functions.text import strict_decimal
 from tidemark.operators.model import date_dimension_spanning
 from tidemark.schemas import INACTIVE_DAYS
 
@@ -519,3 +520,24 @@ def products_bought_together(completed: DataFrame) -> DataFrame:
     pairs = pairs.join(totals.toDF("product_a", "orders_a"), "product_a").join(totals.toDF("product_b", "orders_b"), "product_b")
     lift = F.col("orders_together").cast("double") * n_orders / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def seller_commissions(fact: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Commission per seller and file period: completed revenue before discounts, times the percentage in the seller register.
+
+    sellers: a cleaned register with commission_pct as text. Sellers without a
+    usable rate stay, with NULL. The exact product is rounded once.
+    """
+    revenue = completed_sales(fact).groupBy("seller_id", "ref_year", "ref_month").agg(F.sum("amount").alias("rev"))
+    rates = sellers.select("seller_id", "seller_name", strict_decimal("commission_pct").alias("commission_pct"), F.lit(True).alias("known"))
+    # Revenue times percentage is a hundred times the commission, so whole numbers of it are cents.
+    cents = F.round(F.col("rev").cast("decimal(19,4)") * F.col("commission_pct"), 0)
+    return revenue.join(rates, "seller_id", "left").select(
+        "seller_id",
+        F.when(F.col("known"), F.col("seller_name")).otherwise("Unknown").alias("seller_name"),
+        "ref_year",
+        "ref_month",
+        money("rev").alias("revenue"),
+        "commission_pct",
+        (cents.cast("double") / 100).alias("commission"),
+    )

@@ -30,10 +30,11 @@ from tidemark.operators.cleanse import (
     type_sales_rows,
 )
 from tidemark.operators.ingest import bronze_rows, ledger_rows, line_counts, reject_log_rows, select_new_files
-from tidemark.plans import merge, stages
+from tidemark.operators.file_groups import repeated_file_groups as groups_of_files
+from tidemark.plans import merge, stages, trailing
 from tidemark.plans import store as st
 from tidemark.plans.store import Store, new_batch_id
-from tidemark.schemas import LINEAGE_COLUMNS, OUTCOME_VALID, SALE_VALUE_COLUMNS, SILVER_COLUMNS
+from tidemark.schemas import GOLD_EXTRA_COLUMNS, GOLD_TYPES, LINEAGE_COLUMNS, OUTCOME_VALID, SALE_VALUE_COLUMNS, SILVER_COLUMNS
 from tidemark.session import scratch_path
 from tidemark.sources.landing import (
     classified_landing,
@@ -51,6 +52,9 @@ BRONZE_SCHEMA = ", ".join(
     + ["_seller_id int", "_ref_year int", "_ref_month int", "_source_file string", "_bronze_ts timestamp"]
 )
 
+#: Gold columns but the run times.
+LASTING_COLUMNS = tuple(c for c in (*SILVER_COLUMNS, *GOLD_EXTRA_COLUMNS) if not c.endswith("_ts"))
+
 
 # ------------------------------------------------------------------ shared chain
 
@@ -159,6 +163,11 @@ def resend_file_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audit.resend_file_changes(valid_files(landing.files), landing.rows)
 
 
+def repeated_file_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Files that report the same sales again, in groups, whatever their names are."""
+    return groups_of_files(filter_valid_sales(type_sales_rows(_bronze(_landing(spark, sf_dir)))))
+
+
 def stage_run_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Attempts, failures, retries and durations per stage of the scheduled job."""
     return audit.stage_run_health(_landing(spark, sf_dir).stage_runs)
@@ -203,6 +212,29 @@ def csv_register_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stages.write_registers(store, new_batch_id(), landing.seller_register, landing.product_register)[0]
 
 
+def _csv_run(spark: SparkSession, sf_dir: str) -> tuple[Store, str]:
+    """All stages over a folder of CSV files; the store and the gold run, published only if the quality gate let it."""
+    landing = _csv_files(spark, sf_dir)
+    root = scratch_path(spark, "csv-run")
+    landing.files.write.parquet(f"{root}/manifest")
+    store = Store(spark, f"{root}/store")
+    files = spark.read.parquet(f"{root}/manifest")
+    summary = stages.run_all(store, files, landing.rows_of, landing.seller_register, landing.product_register, raise_on_block=False)
+    return store, summary.run_id
+
+
+def csv_full_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Take a folder of CSV files through all four stages; the gold fact, also where the gate kept it from being published."""
+    store, run_id = _csv_run(spark, sf_dir)
+    return store.gold(st.GOLD_FACT, run_id).select(*LASTING_COLUMNS)
+
+
+def seller_commission_statement(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each seller's commission per month, from completed revenue and the rate in the register of a CSV folder."""
+    store, run_id = _csv_run(spark, sf_dir)
+    return reports.seller_commissions(store.gold(st.GOLD_FACT, run_id), store.read(st.SILVER_SELLERS))
+
+
 # ------------------------------------------------------------------ bronze with a store
 
 
@@ -536,6 +568,27 @@ def clustered_fact_layout(spark: SparkSession, sf_dir: str) -> DataFrame:
     return layout.write_clustered(_gold(_landing(spark, sf_dir)), path)
 
 
+def _stored_gold(landing: Landing, label: str) -> DataFrame:
+    """The gold fact, stored by file period."""
+    path = scratch_path(landing.spark, label)
+    layout.write_by_period(_gold(landing), path)
+    return landing.spark.read.schema(GOLD_TYPES).parquet(path)
+
+
+def order_lookup(spark: SparkSession, sf_dir: str, order_ids: list[str] | None = None) -> DataFrame:
+    """Every stored gold line of a few orders; by default those of the ten lines with the greatest amounts."""
+    fact = _stored_gold(_landing(spark, sf_dir), "order-lookup")
+    if order_ids is None:
+        order_ids = [row[0] for row in fact.orderBy(F.desc("amount"), "order_id").select("order_id").limit(10).collect()]
+    return layout.find_orders(fact, order_ids).select(*LASTING_COLUMNS)
+
+
+def trailing_year_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lines, revenue and distinct sellers, products and orders of the twelve months up to each file period."""
+    fact = _stored_gold(_landing(spark, sf_dir), "trailing-year")
+    return trailing.trailing_figures(trailing.update_states(fact, scratch_path(spark, "period-states")))
+
+
 def end_to_end_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bronze, silver, gold and the monitor; the run's quality log.
 

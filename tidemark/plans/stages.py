@@ -24,7 +24,7 @@ from tidemark.operators.cleanse import (
     quarantine_rows,
     type_sales_rows,
 )
-from tidemark.operators.ingest import bronze_rows, ledger_rows, reject_log_rows, select_new_files
+from tidemark.operators.ingest import bronze_rows, ledger_rows, lines_digest, reject_log_rows, select_new_files
 from tidemark.operators.layout import write_by_period
 from tidemark.plans import store as st
 from tidemark.plans.store import Store, new_batch_id
@@ -87,14 +87,16 @@ def stage_bronze_batch(
 
 
 def record_bronze_batch(store: Store, new_files: DataFrame, run_ts: datetime, batch_id: str) -> None:
-    """Write the batch's ledger rows, counting the lines actually stored; visible once committed."""
+    """Write the batch's ledger rows, with the count and digest of the lines actually stored; visible once committed."""
     stored = store.bronze_of([batch_id])
     if stored is None:
-        counts = new_files.select("file_name", F.lit(0).cast("bigint").alias("row_count"))
+        counts = new_files.select("file_name", F.lit(0).cast("bigint").alias("row_count"), F.lit(st.NO_LINES).alias("lines_digest"))
     else:
-        counts = stored.groupBy(F.col("_source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("row_count"))
-    rows = ledger_rows(new_files, counts, run_ts).withColumn("batch_id", F.lit(batch_id))
-    store.append(st.LEDGER, rows)
+        of_file = stored.groupBy(F.col("_source_file").alias("file_name"))
+        counts = of_file.agg(F.count(F.lit(1)).alias("row_count"), lines_digest().alias("lines_digest"))
+    digests = counts.select(F.col("file_name").alias("filename"), "lines_digest")
+    rows = ledger_rows(new_files, counts.drop("lines_digest"), run_ts).withColumn("batch_id", F.lit(batch_id))
+    store.append(st.LEDGER, rows.join(digests, "filename", "left").fillna(st.NO_LINES, ["lines_digest"]))
 
 
 def run_bronze(
@@ -174,7 +176,8 @@ def record_row_funnel(store: Store, run_ts: datetime) -> dict[str, int]:
     Counting stored tables gives the same figures however often a lost
     executor's tasks ran.
     """
-    rows_in, rejected = store.bronze().count(), store.quarantine().count()
+    quarantine = store.quarantine()
+    rows_in, rejected = store.bronze().count(), 0 if quarantine is None else quarantine.count()
     silver = store.read(st.SILVER_FACT)
     kept = silver.agg(
         F.count(F.lit(1)).alias("kept"),

@@ -46,6 +46,8 @@ GOLD_PUBLISHED = "gold_published"
 SILVER_BATCHES = "silver_batches"
 MERGE_PLANS = "merge_plans"
 MERGES = "merges"
+REPLACED = "replaced_files"
+PERIOD_STATES = "gold_period_states"
 BATCH_COMMITS = "batch_commits"
 BATCH_FILES = "_batches"
 GENERATIONS = "_generations"
@@ -55,12 +57,14 @@ COMMIT_SCHEMA = "batch_id string, stream string, epoch long, committed_at timest
 SILVER_TABLES = (SILVER_FACT, SILVER_SELLERS, SILVER_PRODUCTS)
 
 #: Tables that a full refresh leaves as they are, so that readers keep what was last published.
-LASTING = (SILVER_PUBLISHED, GOLD_PUBLISHED, SILVER_BATCHES, MERGE_PLANS, MERGES, INGESTION_METRICS, ROW_FUNNEL)
+LASTING = (SILVER_PUBLISHED, GOLD_PUBLISHED, SILVER_BATCHES, MERGE_PLANS, MERGES, INGESTION_METRICS, ROW_FUNNEL, PERIOD_STATES)
 
 LEDGER_SCHEMA = (
     "filename string, seller_id int, ref_year int, ref_month int, "
-    "row_count bigint, processed_at timestamp, batch_id string"
+    "row_count bigint, processed_at timestamp, batch_id string, lines_digest string"
 )
+#: The ledger's digest of a file without lines.
+NO_LINES = "0"
 
 
 def new_batch_id() -> str:
@@ -108,7 +112,7 @@ class Store:
     # ------------------------------------------------------------ plain tables
 
     def read(self, table: str, merge_schema: bool = False) -> DataFrame | None:
-        schema = SILVER_TYPES if table == SILVER_FACT else None
+        schema = {SILVER_FACT: SILVER_TYPES, LEDGER: LEDGER_SCHEMA}.get(table)
         return read_table_if_exists(self.spark, self.path(table), merge_schema, schema)
 
     def append(self, table: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
@@ -149,12 +153,22 @@ class Store:
         """The files that these batches loaded, with their arrival times."""
         return _union(read_table_if_exists(self.spark, f"{self.path(BATCH_FILES)}/{b}") for b in batch_ids)
 
-    def _committed(self, table: str, merge_schema: bool = False) -> DataFrame | None:
+    def _current(self, rows: DataFrame, file: str, batch: str) -> DataFrame:
+        """The rows but those of files whose lines a later, committed batch replaced."""
+        replaced = self.read(REPLACED)
+        if replaced is None:
+            return rows
+        done = replaced.join(self.committed_batches(), F.col("replaced_by") == F.col("_batch_id"), "left_semi")
+        return rows.join(done.select(F.col("file_name").alias(file), F.col("batch_id").alias(batch)), [file, batch], "left_anti")
+
+    def _committed(self, table: str, merge_schema: bool = False, file: str | None = None) -> DataFrame | None:
+        """Rows of committed batches. file: the column with the file's name, where files can be replaced."""
         rows = self.read(table, merge_schema=merge_schema)
         batches = self.committed_batches()
         if rows is None or batches is None:
             return None
-        return rows.join(batches, "_batch_id", "left_semi").drop("_batch_id")
+        rows = rows.join(batches, "_batch_id", "left_semi")
+        return (self._current(rows, file, "_batch_id") if file else rows).drop("_batch_id")
 
     def ledger(self) -> DataFrame | None:
         """Files recorded as loaded: seeded records plus those of committed batches."""
@@ -166,7 +180,7 @@ class Store:
         if batches is None:
             return seeded
         mine = rows.join(batches.withColumnRenamed("_batch_id", "batch_id"), "batch_id", "left_semi")
-        return seeded.unionByName(mine)
+        return seeded.unionByName(self._current(mine, "filename", "batch_id"))
 
     def seed_ledger(self, load_ledger: DataFrame) -> None:
         """Record files loaded by earlier runs (a ledger kept elsewhere) as already loaded."""
@@ -179,16 +193,17 @@ class Store:
             F.col("row_count").cast("bigint"),
             F.col("processed_at").cast("timestamp"),
             F.lit(None).cast("string").alias("batch_id"),
+            F.lit(None).cast("string").alias("lines_digest"),
         )
         self.append(LEDGER, rows)
 
     def bronze(self) -> DataFrame | None:
         """Bronze lines of committed batches only."""
-        return self._committed(BRONZE, merge_schema=True)
+        return self._committed(BRONZE, merge_schema=True, file="_source_file")
 
     def quarantine(self) -> DataFrame | None:
         """Quarantined lines of committed batches only."""
-        return self._committed(QUARANTINE)
+        return self._committed(QUARANTINE, file="source_file")
 
     def rejected(self) -> DataFrame | None:
         """Reject-log rows of committed batches only."""
@@ -216,6 +231,23 @@ class Store:
         published = self._published(SILVER_PUBLISHED)
         return None if published is None else published["fact_run"]
 
+    def silver_run(self) -> str | None:
+        """The run that published silver last."""
+        published = self._published(SILVER_PUBLISHED)
+        return None if published is None else published["run_id"]
+
+    def batches_not_in_silver(self) -> list[str]:
+        """Committed bronze batches whose lines aren't in silver yet."""
+        held = self.read(SILVER_BATCHES).filter(F.col("silver_run") == self.silver_fact_run()).select(F.col("batch_id").alias("_batch_id"))
+        committed = self.committed_batches()
+        if not held.join(committed, "_batch_id", "left_anti").isEmpty():
+            raise RuntimeError("bronze was reset since silver was built; run the silver stage first")
+        return [row[0] for row in committed.join(held, "_batch_id", "left_anti").collect()]
+
+    def hold_in_silver(self, fact_run: str, batches: list[str]) -> None:
+        """Record that a silver fact has these batches' lines."""
+        self.append(SILVER_BATCHES, self.spark.createDataFrame([(fact_run, batch) for batch in batches], "silver_run string, batch_id string"))
+
     def publish_gold(self, run_id: str, published_at: datetime, fact_run: str | None = None) -> None:
         """Make a gold run the one that readers get, whatever its run time.
 
