@@ -7,8 +7,9 @@ Gradient-boosted trees score them by format and context. The trees learn from
 candidates of the corpus whose context tells what they are, such as "tel:" or
 "order no", and from made-up ones in common formats, so that they know forms that
 the corpus never labels. Candidates without such evidence are neither examples nor
-counterexamples. A threshold, set on rows the trees haven't seen, keeps the
-precision that is asked for.
+counterexamples. All of them count: those that look the same to the trees are one
+row with a weight, so that what is fitted stays small. A threshold, set on scores
+from trees that haven't seen the text in question, keeps the precision that is asked for.
 """
 
 from __future__ import annotations
@@ -61,8 +62,8 @@ MADE_UP = (
 #: Made-up rows of each format behind each context.
 MADE_UP_ROWS = 12
 
-#: Candidates of the corpus that the trees are fitted on, and as many again for the threshold, at most.
-TRAINING_ROWS = 5_000
+#: The least share of the made-up candidates in the weight of all, so that a large corpus doesn't drown them.
+MADE_UP_SHARE = 0.2
 PRECISION = 0.98
 
 
@@ -157,27 +158,47 @@ def made_up_candidates(spark: SparkSession) -> DataFrame:
     return each.select(F.concat_ws(":", "before", "shape", "start").alias("_key"), "kind", "before", F.array_join(filled, "").alias("found"), "start", "label")
 
 
-def fit_trees(candidates: DataFrame, rows: int = TRAINING_ROWS, precision: float = PRECISION) -> tuple[PipelineModel, float] | None:
-    """Trees and threshold from candidates with features, and made-up ones; None where no threshold is sure enough."""
-    columns = ["_key", "kind", "start", *FEATURES, "label"]
-    shown = candidates.withColumn("label", evidence()).filter("label is not null").select(columns)
-    sample = shown.orderBy(F.xxhash64("_key", "start", "kind"), "_key", "start", "kind").limit(2 * rows)
-    sample = sample.unionByName(with_features(made_up_candidates(candidates.sparkSession)).select(columns))
-    path = scratch_path(candidates.sparkSession, "candidates")
-    sample.withColumn("fold", F.pmod(F.xxhash64("_key"), F.lit(2))).write.parquet(path)
-    sample = candidates.sparkSession.read.parquet(path)
+def training_rows(candidates: DataFrame) -> DataFrame:
+    """Every candidate with evidence and the made-up ones: features, label, ``fold`` (by text) and ``weight``, equal ones added up."""
+    spark, columns = candidates.sparkSession, [*FEATURES, "label", "fold"]
+    fold = F.pmod(F.xxhash64("_key"), F.lit(2)).alias("fold")
+
+    def added_up(rows: DataFrame, made_up: bool) -> DataFrame:
+        alike = rows.select(*FEATURES, "label", fold).groupBy(*columns).agg(F.count("*").cast("double").alias("weight"))
+        return alike.withColumn("made_up", F.lit(made_up))
+
+    shown = candidates.withColumn("label", evidence()).filter("label is not null")
+    path = scratch_path(spark, "candidates")
+    added_up(shown, False).unionByName(added_up(with_features(made_up_candidates(spark)), True)).write.parquet(path)
+    rows = spark.read.parquet(path)
+    total = {r["made_up"]: r["weight"] for r in rows.groupBy("made_up").agg(F.sum("weight").alias("weight")).collect()}
+    factor = max(1.0, MADE_UP_SHARE / (1 - MADE_UP_SHARE) * total.get(False, 0.0) / total[True])
+    return rows.withColumn("weight", F.when(F.col("made_up"), F.col("weight") * factor).otherwise(F.col("weight"))).drop("made_up")
+
+
+def fit_trees(candidates: DataFrame, precision: float = PRECISION) -> tuple[PipelineModel, float] | None:
+    """Trees and threshold from all candidates with features, and made-up ones; None where no threshold is sure enough.
+
+    The trees learn from every row. For the threshold each half is scored by trees fitted on the other.
+    """
+    rows = training_rows(candidates)
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    trees = GBTClassifier(maxIter=15, maxDepth=4, seed=7, maxBins=16)
-    model = PipelineModel([assembler, trees.fit(assembler.transform(sample.filter("fold = 0")))])
-    unseen = scored(sample.filter("fold = 1"), model)
-    bins = unseen.groupBy(F.floor(F.col("score") * 100).alias("bin")).agg(F.count("*").alias("n"), F.sum("label").alias("right"))
+    trees = GBTClassifier(maxIter=15, maxDepth=4, seed=7, maxBins=16, weightCol="weight")
+
+    def fitted(some: DataFrame) -> PipelineModel:
+        return PipelineModel([assembler, trees.fit(assembler.transform(some))])
+
+    halves = [scored(rows.filter(F.col("fold") == k), fitted(rows.filter(F.col("fold") != k))) for k in (0, 1)]
+    bins = halves[0].union(halves[1]).groupBy(F.floor(F.col("score") * 100).alias("bin")).agg(
+        F.sum("weight").alias("n"), F.sum(F.col("label") * F.col("weight")).alias("right")
+    )
     total = right = 0
     threshold = None
     for row in sorted(bins.collect(), key=lambda r: -r["bin"]):
         total, right = total + row["n"], right + row["right"]
         if right >= precision * total:
             threshold = row["bin"] / 100
-    return None if threshold is None else (model, threshold)
+    return None if threshold is None else (fitted(rows), threshold)
 
 
 def scored(candidates: DataFrame, model: PipelineModel) -> DataFrame:
