@@ -14,10 +14,8 @@ from trees that haven't seen the text in question, keeps the precision that is a
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,6 +129,11 @@ FEATURES = {
 }
 
 
+#: What the trees may compare lengths and counts with. All other features are 0 or 1.
+STEPS = (*range(21), 24, 28, 32, 40, 64)
+COUNTED = ("length", "n_digits", "n_groups", "n_letters", "n_dots", "n_dashes", "n_spaces")
+
+
 def with_features(candidates: DataFrame) -> DataFrame:
     """Adds the features of candidates (kind, before, found)."""
     return candidates.select("*", *(F.expr(rule).cast("double").alias(name) for name, rule in FEATURES.items()))
@@ -176,19 +179,34 @@ def training_rows(candidates: DataFrame) -> DataFrame:
     return rows.withColumn("weight", F.when(F.col("made_up"), F.col("weight") * factor).otherwise(F.col("weight"))).drop("made_up")
 
 
-def fit_trees(candidates: DataFrame, precision: float = PRECISION) -> tuple[PipelineModel, float] | None:
+def compared(rows: DataFrame) -> DataFrame:
+    """Adds the vector ``features``: whether each feature exceeds each of its steps.
+
+    Spark's trees would take the values to compare a number with from a sample of
+    10,000 rows; yes-or-no features need none, so that every row counts.
+    """
+    steps = {name: STEPS if name in COUNTED else (0,) for name in FEATURES}
+    names = [{"idx": i, "name": name} for i, name in enumerate(f"{name}_over_{step}" for name in steps for step in steps[name])]
+
+    def exceeds(name: str) -> Column:
+        return F.transform(F.array(*map(F.lit, steps[name])), lambda step: (F.col(name) > step).cast("double"))
+
+    vector = array_to_vector(F.concat(*map(exceeds, steps)))
+    return rows.withColumn("features", vector.alias("features", metadata={"ml_attr": {"attrs": {"binary": names}, "num_attrs": len(names)}}))
+
+
+def trees_from(rows: DataFrame) -> GBTClassificationModel:
+    """Boosted trees fitted on all rows of features, label and weight."""
+    return GBTClassifier(maxIter=15, maxDepth=4, seed=7, maxBins=16, weightCol="weight").fit(compared(rows))
+
+
+def fit_trees(candidates: DataFrame, precision: float = PRECISION) -> tuple[GBTClassificationModel, float] | None:
     """Trees and threshold from all candidates with features, and made-up ones; None where no threshold is sure enough.
 
     The trees learn from every row. For the threshold each half is scored by trees fitted on the other.
     """
     rows = training_rows(candidates)
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    trees = GBTClassifier(maxIter=15, maxDepth=4, seed=7, maxBins=16, weightCol="weight")
-
-    def fitted(some: DataFrame) -> PipelineModel:
-        return PipelineModel([assembler, trees.fit(assembler.transform(some))])
-
-    halves = [scored(rows.filter(F.col("fold") == k), fitted(rows.filter(F.col("fold") != k))) for k in (0, 1)]
+    halves = [scored(rows.filter(F.col("fold") == k), trees_from(rows.filter(F.col("fold") != k))) for k in (0, 1)]
     bins = halves[0].union(halves[1]).groupBy(F.floor(F.col("score") * 100).alias("bin")).agg(
         F.sum("weight").alias("n"), F.sum(F.col("label") * F.col("weight")).alias("right")
     )
@@ -198,12 +216,12 @@ def fit_trees(candidates: DataFrame, precision: float = PRECISION) -> tuple[Pipe
         total, right = total + row["n"], right + row["right"]
         if right >= precision * total:
             threshold = row["bin"] / 100
-    return None if threshold is None else (fitted(rows), threshold)
+    return None if threshold is None else (trees_from(rows), threshold)
 
 
-def scored(candidates: DataFrame, model: PipelineModel) -> DataFrame:
+def scored(candidates: DataFrame, model: GBTClassificationModel) -> DataFrame:
     """Adds ``score``, the trees' probability that a candidate is personal data."""
-    return model.transform(candidates).withColumn("score", vector_to_array("probability")[1]).select(*candidates.columns, "score")
+    return model.transform(compared(candidates)).withColumn("score", vector_to_array("probability")[1]).select(*candidates.columns, "score")
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
