@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import money, percent, period_index
 from tidemark.operators.cleanse import failed_rules, passes_rules, type_sales_rows
+from tidemark.operators.ingest import lines_per_file
 from tidemark.schemas import DEDUP_KEY, OUTCOME_VALID
 
 
@@ -163,12 +164,7 @@ def ledger_reconciliation(ledger: DataFrame, manifest: DataFrame, sale_rows: Dat
         F.max_by("row_count", "processed_at").alias("ledger_rows"),
     )
     in_folder = manifest.select("file_name", F.lit(True).alias("present"))
-    recorded = per_file.select("file_name")
-    current = (
-        sale_rows.join(recorded, "file_name", "left_semi")
-        .groupBy("file_name")
-        .agg(_count().alias("lines"))
-    )
+    current = lines_per_file(sale_rows).withColumnRenamed("row_count", "lines")
     joined = per_file.join(in_folder, "file_name", "left").join(current, "file_name", "left")
     present = F.coalesce("present", F.lit(False))
     current_rows = F.when(present, F.coalesce("lines", F.lit(0)))
