@@ -104,3 +104,10 @@ def test_lines_are_counted_before_they_move(spark, no_broadcast):
         steps = steps_after_range(joined)
         assert steps.index("HashAggregate") < steps.index("Exchange")
     assert sorted(map(tuple, found.collect())) == [("1.csv", 2, True, 14, 15), ("3.csv", 1, False, 14, None), ("9.csv", 1, True, 3, 0)]
+
+
+def test_clustering_moves_only_the_rows_themselves(spark):
+    fact = spark.range(10).selectExpr("int(id) seller_id", "int(id % 3) product_id")
+    plan = plan_of(layout.cluster_by_z_order(fact, "seller_id", "product_id", partitions=4))
+    moved = [part for part in plan.split("\n\n") if re.match(r"\s*\(\d+\) Exchange", part)]
+    assert len(moved) == 1 and "Input [2]: [seller_id" in moved[0]
