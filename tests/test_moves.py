@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.cleanse import dedup_sales, silver_of_files, silver_with_attributes, valid_lines_of
 from tidemark.operators.ingest import bronze_rows
+from tidemark.plans import catalog
 
 LINES = "file_name string, order_id string, product_id string, quantity string, amount string, discount string, status string, sale_date string"
 
@@ -51,7 +52,7 @@ def steps_of_lines(df) -> list[str]:
     with contextlib.redirect_stdout(out):
         df.explain()
     found = [re.match(r"([ :+*()0-9-]*)(\w+)", line).groups() for line in out.getvalue().splitlines() if line and not line.startswith("=")]
-    at = next(i for i, (_, name) in enumerate(found) if name == "Scan")
+    at = next(i for i, (_, name) in enumerate(found) if name in ("Scan", "FileScan"))
     depth, steps = len(found[at][0]), []
     for indent, name in reversed(found[:at]):
         if len(indent) < depth:
@@ -77,3 +78,9 @@ def test_lines_are_not_sorted_to_meet_their_file(spark, landed, no_broadcast):
     for survivor in ("first_file", "max_discount"):
         whole, stepwise = dedup_sales(valid, survivor), dedup_sales(dedup_sales(valid, along=("source_file",)), survivor)
         assert sorted(map(str, whole.collect())) == sorted(map(str, stepwise.collect()))
+
+
+@pytest.mark.parametrize("query", [catalog.dedup_max_discount, catalog.duplicate_groups_report])
+def test_queries_over_valid_lines_hold_only_the_file_list(spark, data_dir, no_broadcast, query):
+    steps = steps_of_lines(query(spark, str(data_dir / "sf0.001")))
+    assert "ShuffledHashJoin" in steps and "SortMergeJoin" not in steps
