@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.cleanse import dedup_sales, silver_of_files, silver_with_attributes, valid_lines_of
-from tidemark.operators.ingest import bronze_rows
+from tidemark.operators.ingest import bronze_rows, lines_near
 from tidemark.plans import catalog
 
 LINES = "file_name string, order_id string, product_id string, quantity string, amount string, discount string, status string, sale_date string"
@@ -84,3 +84,15 @@ def test_lines_are_not_sorted_to_meet_their_file(spark, landed, no_broadcast):
 def test_queries_over_valid_lines_hold_only_the_file_list(spark, data_dir, no_broadcast, query):
     steps = steps_of_lines(query(spark, str(data_dir / "sf0.001")))
     assert "ShuffledHashJoin" in steps and "SortMergeJoin" not in steps
+
+
+def test_lines_of_other_periods_are_dropped_before_the_join(spark, landed):
+    lines, files, *_ = landed
+    names = ("1_2025_01_sales.csv", "2_2025_02_sales_v2_sales.csv")
+    resent = spark.createDataFrame([(names[1], *["1"] * 7), ("notes_2025_01.csv", *["1"] * 7), (None, *["1"] * 7)], LINES)
+    batch = spark.createDataFrame([(names[0], 1, 2025, 1)], files.schema)
+    near = lines_near(lines.union(resent), batch)
+    assert {r[0] for r in near.select("file_name").distinct().collect()} == {f"{seller}_2025_01_sales.csv" for seller in (1, 2, 3, 9)}
+    later = spark.createDataFrame([(names[1], 2, 2025, 2)], files.schema)
+    assert lines_near(resent, later).count() == 1
+    assert lines_near(lines, batch.limit(0)).count() == 0

@@ -24,7 +24,7 @@ from tidemark.operators.cleanse import (
     quarantine_rows,
     type_sales_rows,
 )
-from tidemark.operators.ingest import bronze_rows, ledger_rows, lines_digest, reject_log_rows, select_new_files
+from tidemark.operators.ingest import bronze_rows, ledger_rows, lines_digest, lines_near, reject_log_rows, select_new_files
 from tidemark.operators.layout import write_by_period
 from tidemark.plans import store as st
 from tidemark.plans.store import Store, new_batch_id
@@ -76,8 +76,9 @@ def stage_bronze_batch(
     holds exactly the stored lines. Until the batch is committed, neither is
     visible to readers.
     """
-    lines = sale_rows(new_files) if callable(sale_rows) else sale_rows
-    rows = bronze_rows(lines, new_files, run_ts)
+    lines = sale_rows(new_files) if callable(sale_rows) else lines_near(sale_rows, new_files)
+    # Only the file list is held in memory for the join, so the lines needn't be sorted.
+    rows = bronze_rows(lines, new_files.hint("shuffle_hash"), run_ts)
     store.append(st.BRONZE, rows.withColumn("_batch_id", F.lit(batch_id)), partition_by=("_batch_id",))
     stored = store.bronze_of([batch_id])
     if stored is None:
