@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.cleanse import dedup_sales, silver_of_files, silver_with_attributes, valid_lines_of
-from tidemark.operators.ingest import bronze_rows, lines_near
+from tidemark.operators.ingest import bronze_rows, digests_of_files, lines_digest, lines_near
 from tidemark.plans import catalog
 
 LINES = "file_name string, order_id string, product_id string, quantity string, amount string, discount string, status string, sale_date string"
@@ -96,3 +96,12 @@ def test_lines_of_other_periods_are_dropped_before_the_join(spark, landed):
     later = spark.createDataFrame([(names[1], 2, 2025, 2)], files.schema)
     assert lines_near(resent, later).count() == 1
     assert lines_near(lines, batch.limit(0)).count() == 0
+
+
+def test_lines_are_summed_up_before_their_files_are_compared(spark, landed, no_broadcast):
+    lines, files, *_ = landed
+    digests = digests_of_files(lines, files)
+    steps = steps_of_lines(digests)
+    assert steps.index("HashAggregate") < steps.index("Exchange")
+    whole = bronze_rows(lines, files, F.lit(None)).groupBy(F.col("_source_file").alias("file_name")).agg(lines_digest().alias("digest"))
+    assert sorted(map(tuple, digests.collect())) == sorted(map(tuple, whole.collect()))
